@@ -35,19 +35,21 @@ def record_loads(control: DataFrame, runs: DataFrame, now: datetime) -> DataFram
     """Upsert one row per run: its start time, with end and update time ``now``.
 
     Models without a run keep their row; run models missing from the table are
-    inserted. Names match exactly, and no history is kept. Both inputs are
-    one row per model, so this is a small full outer join.
+    inserted. Names match exactly, and no history is kept. ``runs`` holds one
+    row per model (its latest start) and is built from a short list of model
+    runs, so it is broadcast: the upsert is an anti-join and a union, with no
+    shuffle of the control table.
     """
     now_col = F.lit(now).cast("timestamp")
-    latest = runs.groupBy("model_name").agg(F.max("start_time").alias("_run_start"), F.lit(True).alias("_has_run"))
-    merged = control.select(*LOAD_CONTROL_SCHEMA.fieldNames()).join(latest, "model_name", "full_outer")
-    has_run = F.coalesce(F.col("_has_run"), F.lit(False))
-    return merged.select(
+    latest = runs.select("model_name", "start_time")
+    kept = control.select(*LOAD_CONTROL_SCHEMA.fieldNames()).join(F.broadcast(latest), "model_name", "left_anti")
+    updated = latest.select(
         "model_name",
-        F.when(has_run, F.col("_run_start")).otherwise(F.col("start_time")).alias("start_time"),
-        F.when(has_run, now_col).otherwise(F.col("end_time")).alias("end_time"),
-        F.when(has_run, now_col).otherwise(F.col("last_updated")).alias("last_updated"),
+        F.col("start_time").cast("timestamp").alias("start_time"),
+        now_col.alias("end_time"),
+        now_col.alias("last_updated"),
     )
+    return kept.unionByName(updated)
 
 
 def last_load_windows(control: DataFrame, models: DataFrame, now: datetime) -> DataFrame:

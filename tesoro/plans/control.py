@@ -32,9 +32,13 @@ class LoadControl:
         return self.warehouse.current(CONTROL_TABLE)
 
     def record(self, runs: Sequence[tuple[str, datetime]], now: datetime) -> DataFrame:
-        """Upsert one row per run and write the table's next version."""
-        updated = record_loads(self.current(), runs_frame(self.spark, runs), now)
-        return self.warehouse.replace(updated, CONTROL_TABLE)
+        """Upsert one row per run (the latest start per model) and write the next version."""
+        latest: dict[str, datetime] = {}
+        for model, start in runs:
+            if model not in latest or (start is not None and (latest[model] is None or start > latest[model])):
+                latest[model] = start
+        updated = record_loads(self.current(), runs_frame(self.spark, list(latest.items())), now)
+        return self.warehouse.replace(updated.coalesce(1), CONTROL_TABLE)
 
     def start_time(self, model: str) -> datetime | None:
         rows = self.current().filter(f"model_name = '{model}'").select("start_time").collect()

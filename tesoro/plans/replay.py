@@ -87,6 +87,14 @@ def apply_revenue_load(
     return written
 
 
+def stage_runs(raw: DataFrame, warehouse: Warehouse, model: str) -> DataFrame:
+    """Staged revenue with its load run and time, written once partitioned by run."""
+    staged = stage_revenue(raw, keep=("_load_run", "_extracted_at"))
+    path = f"{warehouse.table_dir(model)}/_staged_runs"
+    staged.write.mode("overwrite").partitionBy("_load_run").parquet(path)
+    return warehouse.spark.read.parquet(path)
+
+
 def replay_revenue_loads(
     raw: DataFrame,
     warehouse: Warehouse,
@@ -97,10 +105,11 @@ def replay_revenue_loads(
 ) -> DataFrame:
     """Apply every load run of ``raw`` in order, resuming after the last recorded load.
 
-    Each load reads only its run's rows (the filter on ``_load_run`` reaches
-    the Parquet scan). Returns the final target.
+    The raw rows are staged once and written partitioned by load run, so the
+    text parsing runs a single time and each load reads only its own run's
+    folder (partition pruning). Returns the final target.
     """
-    staged = stage_revenue(raw, keep=("_load_run", "_extracted_at"))
+    staged = stage_runs(raw, warehouse, model)
     runs = load_runs(staged)
     times = dict(runs)
     done = last_recorded_load(warehouse, control, model, times.get)
