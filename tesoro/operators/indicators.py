@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tesoro.functions import fold_label
 from tesoro.operators.aggregates import annual_total_with_coverage, category_totals, conditional_sum
-from tesoro.operators.inflation import attach_prior_period, compound_rate_window
+from tesoro.operators.inflation import attach_prior_period, rate_windows
 from tesoro.operators.staging import run_time
 
 GROWTH_COLUMNS = (
@@ -54,12 +54,12 @@ def real_spending_growth(
     NULL-year group is dropped. Subtotal rows, if any, would be summed again.
 
     The facts are scanned once: one aggregation gives the annual rows, and all
-    later steps work on one row per year.
+    later steps work on one row per year; the inflation windows come from the
+    rate table alone and are matched to the years by equality.
     """
     annual = annual_total_with_coverage(spending)
     with_prior = attach_prior_period(annual, offset)
-    factors = compound_rate_window(annual, rates, offset)
-    base = with_prior.join(factors, "year", "left")
+    base = with_prior.join(rate_windows(rates, offset), "year", "left")
     denominator = F.col("gne_x_minus_5").cast("double") * F.col("cum_infl_factor")
     guarded = (
         F.col("gne_x_minus_5").isNotNull()
