@@ -68,13 +68,22 @@ def build_budget_balance_indicator(
 
 
 def build_expenditure_table(
-    raw: DataFrame, warehouse: Warehouse, control: LoadControl, run_ts: datetime, cp: bool = False
+    raw: DataFrame,
+    warehouse: Warehouse,
+    control: LoadControl | None,
+    run_ts: datetime,
+    cp: bool = False,
 ) -> DataFrame:
-    """Stage and conform an expenditure ledger into its intermediate table."""
+    """Stage and conform an expenditure ledger into its intermediate table.
+
+    With ``control`` None the caller records the load together with the
+    models it builds next.
+    """
     suffix = "_cp" if cp else ""
     staged = publish_view(stage_expenditure(raw), f"stg_expenditure_detail{suffix}")
     conformed = _publish(warehouse, conform_expenditure(staged, run_ts), f"int_expenditure_detail{suffix}")
-    control.record([(f"int_expenditure_detail{suffix}", run_ts)], run_ts)
+    if control is not None:
+        control.record([(f"int_expenditure_detail{suffix}", run_ts)], run_ts)
     return conformed
 
 
@@ -82,10 +91,17 @@ def build_spending_marts(
     raw: DataFrame, warehouse: Warehouse, control: LoadControl, run_ts: datetime
 ) -> tuple[DataFrame, DataFrame]:
     """Conform regular expenditure and publish both slices; returns (non-earmarked, earmarked)."""
-    conformed = build_expenditure_table(raw, warehouse, control, run_ts)
+    conformed = build_expenditure_table(raw, warehouse, None, run_ts)
     earmarked = _publish(warehouse, earmarked_spending(conformed, run_ts), "mart_spending_earmarked")
     non_earmarked = _publish(warehouse, non_earmarked_spending(conformed, run_ts), "mart_spending_non_earmarked")
-    control.record([("mart_spending_earmarked", run_ts), ("mart_spending_non_earmarked", run_ts)], run_ts)
+    control.record(
+        [
+            ("int_expenditure_detail", run_ts),
+            ("mart_spending_earmarked", run_ts),
+            ("mart_spending_non_earmarked", run_ts),
+        ],
+        run_ts,
+    )
     return non_earmarked, earmarked
 
 

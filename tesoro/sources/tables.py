@@ -142,18 +142,25 @@ class Warehouse:
         return written
 
     def write_description(self, name: str, comment: str, column_comments: Mapping[str, str] | None) -> None:
-        """Store the table description beside the table as one JSON text row."""
+        """Store the table description beside the table as a small JSON file."""
         text = json.dumps({"table": name, "comment": comment, "columns": dict(column_comments or {})})
-        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.table_dir(name)}/_description"
-        )
+        stream = self._fs.create(self._Path(f"{self.table_dir(name)}/_description.json"), True)
+        try:
+            stream.write(bytearray(text.encode("utf-8")))
+        finally:
+            stream.close()
 
     def read_description(self, name: str) -> dict | None:
-        path = f"{self.table_dir(name)}/_description"
-        if not self._fs.exists(self._Path(path)):
+        path = self._Path(f"{self.table_dir(name)}/_description.json")
+        if not self._fs.exists(path):
             return None
-        rows = self.spark.read.text(path).collect()
-        return json.loads(rows[0].value) if rows else None
+        stream = self._fs.open(path)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
 
     # -- appends (streaming sinks) --------------------------------------
     def append_dir(self, name: str) -> str:
