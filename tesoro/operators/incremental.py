@@ -91,7 +91,7 @@ def upsert_by_key(
     target is left-joined to it (the only join that touches whole target
     rows; adaptive execution broadcasts the reduced batch when it is small
     and splits skewed keys otherwise), and the inserts are the batch rows
-    anti-joined to the target's key column.
+    anti-joined to the target's distinct keys.
     """
     keys = list(keys)
     columns = target.columns
@@ -121,7 +121,10 @@ def upsert_by_key(
         return value.alias(column)
 
     updated = target.join(per_key, keys, "left").select(*[merged(c) for c in columns])
-    inserted = aligned.join(target.select(*keys).filter(_all_present(keys)), keys, "left_anti")
+    # Distinct keys are deduplicated map-side first, so a key repeated on many
+    # target rows reaches the anti-join as one row.
+    target_keys = target.select(*keys).filter(_all_present(keys)).distinct()
+    inserted = aligned.join(target_keys, keys, "left_anti")
     return updated.unionByName(inserted)
 
 
