@@ -9,6 +9,8 @@ incremental loads use each load run's own time instead.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +49,19 @@ from tesoro.streaming import ingest
 RUN_TS = datetime(2026, 2, 1, 0, 0, 0, tzinfo=timezone.utc)
 ACTOR = "tesoro"
 
+JobFunction = Callable[[SparkSession, str], DataFrame]
+
+
+def job(fn: JobFunction) -> JobFunction:
+    """Mark a job entry point: it runs with the session settings the jobs expect (UTC clock)."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        apply_settings(spark)
+        return fn(spark, data_dir)
+
+    return run
+
 
 # -- helpers ----------------------------------------------------------------
 def _ledgers(spark: SparkSession, data_dir: str, names=LEDGERS) -> dict[str, DataFrame]:
@@ -77,6 +92,7 @@ def _run_times(staged_with_runs: DataFrame) -> dict[int, datetime]:
 
 
 # -- cleaning ----------------------------------------------------------------
+@job
 def clean_revenue_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six text columns of raw regular revenue, trimmed, empty as NULL."""
     raw = read_table(spark, data_dir, "revenue_ledger").select(*REVENUE_TEXT_COLUMNS)
@@ -88,16 +104,19 @@ def _parse_amounts(spark: SparkSession, data_dir: str, scale: int) -> DataFrame:
     return raw.select(*[parse_amount(c, scale).alias(c) for c in REVENUE_AMOUNT_COLUMNS])
 
 
+@job
 def parse_revenue_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six text amounts of raw regular revenue as whole pesos."""
     return _parse_amounts(spark, data_dir, 0)
 
 
+@job
 def parse_revenue_amounts_cents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six text amounts of raw regular revenue keeping cents."""
     return _parse_amounts(spark, data_dir, 2)
 
 
+@job
 def parse_revenue_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw revenue report dates with their DEFAULT and AUTO parses."""
     raw = read_table(spark, data_dir, "revenue_ledger")
@@ -108,6 +127,7 @@ def parse_revenue_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def fold_revenue_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue section and concept, trimmed, with their folded forms."""
     raw = read_table(spark, data_dir, "revenue_ledger").select("seccion", "concepto")
@@ -115,18 +135,22 @@ def fold_revenue_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- staging and conforming --------------------------------------------------
+@job
 def stage_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_balance_op(read_table(spark, data_dir, "balance_ledger"))
 
 
+@job
 def stage_expenditure(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_expenditure_op(read_table(spark, data_dir, "expenditure_ledger"))
 
 
+@job
 def stage_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _staged_revenue(spark, data_dir)
 
 
+@job
 def conform_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed regular balance, written as the intermediate table."""
     warehouse, _ = _warehouse(spark, "conform-balance", data_dir)
@@ -134,6 +158,7 @@ def conform_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.replace(conform_balance_op(staged, RUN_TS), "int_budget_balance")
 
 
+@job
 def conform_expenditure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conformed regular expenditure, written as the intermediate table."""
     warehouse, _ = _warehouse(spark, "conform-expenditure", data_dir)
@@ -141,6 +166,7 @@ def conform_expenditure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- slices and spending aggregates -----------------------------------------
+@job
 def non_earmarked_spending_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-earmarked slice of conformed regular expenditure, published in full."""
     warehouse, _ = _warehouse(spark, "non-earmarked", data_dir)
@@ -148,6 +174,7 @@ def non_earmarked_spending_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.replace(non_earmarked_spending(conformed, RUN_TS), "mart_spending_non_earmarked")
 
 
+@job
 def earmarked_spending_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earmarked slice of conformed regular expenditure, published in full."""
     warehouse, _ = _warehouse(spark, "earmarked", data_dir)
@@ -159,14 +186,17 @@ def _non_earmarked(spark: SparkSession, data_dir: str, name: str = "expenditure_
     return non_earmarked_spending(_conformed_expenditure(spark, data_dir, name), RUN_TS)
 
 
+@job
 def annual_spending_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return annual_total_with_coverage(_non_earmarked(spark, data_dir))
 
 
+@job
 def prior_year_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_prior_period(annual_total_with_coverage(_non_earmarked(spark, data_dir)))
 
 
+@job
 def compound_inflation_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     annual = annual_total_with_coverage(_non_earmarked(spark, data_dir))
     return compound_rate_window(annual, _rates(spark, data_dir)).select(
@@ -174,61 +204,73 @@ def compound_inflation_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def unclassified_spending_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return unclassified_spending(_conformed_expenditure(spark, data_dir))
 
 
+@job
 def spending_execution_by_section(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.spending_execution_by_section(_conformed_expenditure(spark, data_dir))
 
 
+@job
 def earmarked_share_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.earmarked_share_by_quarter(_conformed_expenditure(spark, data_dir))
 
 
+@job
 def expenditure_edition_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.expenditure_edition_reconciliation(
         _conformed_expenditure(spark, data_dir), _conformed_expenditure(spark, data_dir, "expenditure_ledger_cp")
     )
 
 
+@job
 def real_spending_growth_cp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real growth of non-earmarked spending over the CP expenditure edition."""
     return real_spending_growth(_non_earmarked(spark, data_dir, "expenditure_ledger_cp"), _rates(spark, data_dir), RUN_TS)
 
 
 # -- balance -----------------------------------------------------------------
+@job
 def quarterly_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     conformed = conform_balance_op(stage_balance_op(read_table(spark, data_dir, "balance_ledger")), RUN_TS)
     return quarterly_balance(conformed, RUN_TS, ACTOR)
 
 
+@job
 def quarterly_balance_cp_job(spark: SparkSession, data_dir: str) -> DataFrame:
     conformed = conform_balance_op(stage_balance_op(read_table(spark, data_dir, "balance_ledger_cp")), RUN_TS)
     return quarterly_balance_cp(conformed, RUN_TS, ACTOR)
 
 
+@job
 def build_budget_balance_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, control = _warehouse(spark, "budget-balance", data_dir)
     raw = read_table(spark, data_dir, "balance_ledger")
     return models.build_budget_balance_indicator(raw, warehouse, control, RUN_TS, ACTOR)
 
 
+@job
 def build_budget_balance_indicator_cp(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, control = _warehouse(spark, "budget-balance-cp", data_dir)
     raw = read_table(spark, data_dir, "balance_ledger_cp")
     return models.build_budget_balance_indicator(raw, warehouse, control, RUN_TS, ACTOR, cp=True)
 
 
+@job
 def balance_quarter_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.balance_quarter_date_mismatch(_ledgers(spark, data_dir, ("balance_ledger", "balance_ledger_cp")))
 
 
+@job
 def balance_subtotal_double_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.balance_subtotal_double_count(_ledgers(spark, data_dir, ("balance_ledger", "balance_ledger_cp")))
 
 
 # -- expenditure builds -------------------------------------------------------
+@job
 def build_spending_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, control = _warehouse(spark, "spending-marts", data_dir)
     non_earmarked, _ = models.build_spending_marts(
@@ -237,12 +279,14 @@ def build_spending_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return non_earmarked
 
 
+@job
 def build_expenditure_cp_table(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, control = _warehouse(spark, "expenditure-cp", data_dir)
     raw = read_table(spark, data_dir, "expenditure_ledger_cp")
     return models.build_expenditure_table(raw, warehouse, control, RUN_TS, cp=True)
 
 
+@job
 def build_real_spending_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship build: rates, conformed expenditure, slices, growth, tests, audit."""
     warehouse, control = _warehouse(spark, "real-growth", data_dir)
@@ -254,12 +298,14 @@ def build_real_spending_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- revenue builds ------------------------------------------------------------
+@job
 def build_own_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, control = _warehouse(spark, "revenue-share", data_dir)
     loaded = models.build_revenue_table(read_table(spark, data_dir, "revenue_ledger"), warehouse, control, RUN_TS)
     return models.publish_own_revenue_share(loaded, warehouse, control, RUN_TS)
 
 
+@job
 def build_own_revenue_share_cp_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, control = _warehouse(spark, "revenue-share-cp-annual", data_dir)
     loaded = models.build_revenue_table(
@@ -269,6 +315,7 @@ def build_own_revenue_share_cp_annual(spark: SparkSession, data_dir: str) -> Dat
     return annual
 
 
+@job
 def build_own_revenue_share_cp_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, control = _warehouse(spark, "revenue-share-cp-quarterly", data_dir)
     loaded = models.build_revenue_table(
@@ -278,18 +325,21 @@ def build_own_revenue_share_cp_quarterly(spark: SparkSession, data_dir: str) ->
     return quarterly
 
 
+@job
 def full_refresh_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the regular revenue intermediate table from every raw row."""
     warehouse, control = _warehouse(spark, "revenue-full-refresh", data_dir)
     return models.build_revenue_table(read_table(spark, data_dir, "revenue_ledger"), warehouse, control, RUN_TS)
 
 
+@job
 def load_revenue_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the regular revenue loads run by run; the final intermediate table."""
     warehouse, control = _warehouse(spark, "revenue-incremental", data_dir)
     return replay_revenue_loads(read_table(spark, data_dir, "revenue_ledger"), warehouse, control)
 
 
+@job
 def load_revenue_cp_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the CP revenue loads run by run; the final intermediate CP table."""
     warehouse, control = _warehouse(spark, "revenue-cp-incremental", data_dir)
@@ -302,6 +352,7 @@ class LoadStopped(RuntimeError):
     """Raised to stop a load part-way."""
 
 
+@job
 def resume_revenue_load_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the replay after writing the middle load's table, then restart it.
 
@@ -324,6 +375,7 @@ def resume_revenue_load_after_stop(spark: SparkSession, data_dir: str) -> DataFr
     return replay_revenue_loads(raw, warehouse, control)
 
 
+@job
 def refresh_own_revenue_share_after_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue-share mart rebuilt over the target left by the run-by-run loads."""
     warehouse, control = _warehouse(spark, "revenue-share-after-loads", data_dir)
@@ -331,6 +383,7 @@ def refresh_own_revenue_share_after_loads(spark: SparkSession, data_dir: str) ->
     return models.publish_own_revenue_share(target, warehouse, control, RUN_TS)
 
 
+@job
 def revenue_rows_after_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of later runs dated after the latest date loaded by the first run."""
     staged = _staged_revenue(spark, data_dir, keep=("_load_run",))
@@ -340,6 +393,7 @@ def revenue_rows_after_watermark(spark: SparkSession, data_dir: str) -> DataFram
     return rows_after_watermark(source, target)
 
 
+@job
 def upsert_revenue_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the second run's rows into a target holding the first run's rows."""
     staged = _staged_revenue(spark, data_dir, keep=("_load_run", "_extracted_at"))
@@ -350,19 +404,23 @@ def upsert_revenue_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_by_key(target, batch, ["surrogate_key"], preserve=["create_dttm"])
 
 
+@job
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.revenue_restatements(_staged_revenue(spark, data_dir, keep=("_load_run",)))
 
 
+@job
 def revenue_watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = _staged_revenue(spark, data_dir, keep=("_load_run", "_loader_id", "_extracted_at"))
     return analysis.revenue_watermark_losses(staged)
 
 
+@job
 def revenue_quarter_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.revenue_quarter_label_conflicts(_staged_revenue(spark, data_dir))
 
 
+@job
 def revenue_edition_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     from tesoro.operators.indicators import own_revenue_share, own_revenue_share_annual_cp
 
@@ -372,18 +430,22 @@ def revenue_edition_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 
 
 # -- quality ---------------------------------------------------------------------
+@job
 def validate_raw_ledger_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_op(spark, _ledgers(spark, data_dir))
 
 
+@job
 def duplicate_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_surrogate_keys(_ledgers(spark, data_dir))
 
 
+@job
 def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_records(_ledgers(spark, data_dir))
 
 
+@job
 def revenue_amount_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unparseable revenue amounts, written to a quarantine table."""
     warehouse, _ = _warehouse(spark, "amount-quarantine", data_dir)
@@ -391,6 +453,7 @@ def revenue_amount_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.replace(found, "quarantine_revenue_amounts")
 
 
+@job
 def revenue_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unparseable revenue dates, written to a quarantine table."""
     warehouse, _ = _warehouse(spark, "date-quarantine", data_dir)
@@ -398,16 +461,19 @@ def revenue_date_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.replace(found, "quarantine_revenue_dates")
 
 
+@job
 def expenditure_unparsed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.expenditure_unparsed_dates(
         _ledgers(spark, data_dir, ("expenditure_ledger", "expenditure_ledger_cp"))
     )
 
 
+@job
 def quarter_label_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quarter_label_anomalies(_ledgers(spark, data_dir))
 
 
+@job
 def approx_distinct_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.approx_distinct_surrogate_keys(_ledgers(spark, data_dir))
 
@@ -422,6 +488,7 @@ def _spending_and_growth(spark: SparkSession, data_dir: str):
     return rates, non_earmarked, earmarked, growth
 
 
+@job
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fourteen declared data tests with their violation counts."""
     rates, non_earmarked, earmarked, growth = _spending_and_growth(spark, data_dir)
@@ -434,6 +501,7 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.run_data_tests(spark, checks.ALL_TESTS, relations)
 
 
+@job
 def spending_required_fields_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slice rows missing date, section, amended amount or surrogate key."""
     _, non_earmarked, earmarked, _ = _spending_and_growth(spark, data_dir)
@@ -451,25 +519,30 @@ def spending_required_fields_check(spark: SparkSession, data_dir: str) -> DataFr
     return out
 
 
+@job
 def inflation_year_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_unique(_rates(spark, data_dir), "year")
 
 
+@job
 def spending_section_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_accepted_values(_conformed_expenditure(spark, data_dir), "seccion", ["I", "II"])
 
 
+@job
 def growth_years_without_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     rates, _, _, growth = _spending_and_growth(spark, data_dir)
     return checks.check_relationship(growth, "year", rates, "year").select("year")
 
 
+@job
 def load_inflation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate table read with its fixed schema, after the three seed tests."""
     return models.read_rates_validated(spark, _rates(spark, data_dir))
 
 
 # -- load control ------------------------------------------------------------------
+@job
 def record_model_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load control after recording one run of every audited model (start = now - 1h)."""
     warehouse, control = _warehouse(spark, "record-loads", data_dir)
@@ -477,6 +550,7 @@ def record_model_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return control.record([(model, start) for model in AUDITED_MODELS], RUN_TS)
 
 
+@job
 def last_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest recorded load window of every audited model, as text."""
     control = read_table(spark, data_dir, "load_control")
@@ -485,12 +559,14 @@ def last_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- pipeline, descriptions, streams ------------------------------------------------------
+@job
 def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One full run producing all twenty relations; returns one row per relation."""
     warehouse, control = _warehouse(spark, "all-models", data_dir)
     return build_all(spark, data_dir, warehouse, control, RUN_TS, ACTOR)
 
 
+@job
 def publish_model_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the spending marts and growth table with descriptions; list them back."""
     from tesoro.plans.pipeline import published_descriptions
@@ -506,6 +582,7 @@ def publish_model_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def stream_revenue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, control = _warehouse(spark, "stream-revenue", data_dir)
     return ingest.stream_revenue_ingest(
@@ -513,6 +590,7 @@ def stream_revenue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def stream_quarterly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, _ = _warehouse(spark, "stream-balance", data_dir)
     return ingest.stream_quarterly_balance(
@@ -520,6 +598,7 @@ def stream_quarterly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def stream_spending_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, _ = _warehouse(spark, "stream-spending", data_dir)
     return ingest.stream_spending_slices(
