@@ -20,7 +20,7 @@ from tesoro.functions import AUTO_FORMATS, DEFAULT_FORMATS, parse_amount, parse_
 from tesoro.operators import analysis, checks, quality
 from tesoro.operators.aggregates import annual_total_with_coverage, quarterly_balance, quarterly_balance_cp
 from tesoro.operators.audit import last_load_windows as last_load_windows_op
-from tesoro.operators.audit import record_loads, runs_frame
+from tesoro.operators.audit import runs_frame
 from tesoro.operators.cleaning import clean_text_columns, fold_label_columns
 from tesoro.operators.incremental import rows_after_watermark, upsert_by_key
 from tesoro.operators.indicators import real_spending_growth
@@ -38,7 +38,7 @@ from tesoro.plans import models
 from tesoro.plans.control import LoadControl
 from tesoro.plans.pipeline import build_all
 from tesoro.plans.replay import load_runs, replay_revenue_loads
-from tesoro.schemas import AUDITED_MODELS, LEDGERS, LOADER_COLUMNS, REVENUE_AMOUNT_COLUMNS, REVENUE_TEXT_COLUMNS
+from tesoro.schemas import AUDITED_MODELS, LEDGERS, REVENUE_AMOUNT_COLUMNS, REVENUE_TEXT_COLUMNS
 from tesoro.session import apply_settings, fresh_work_dir
 from tesoro.sources.ledgers import read_table, table_path, validate_raw_ledger_schemas as validate_op
 from tesoro.sources.rates import read_rate_table
@@ -606,4 +606,3 @@ def stream_spending_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-__all__ = ["ACTOR", "LOADER_COLUMNS", "RUN_TS"]

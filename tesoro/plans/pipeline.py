@@ -21,7 +21,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tesoro.operators import checks
 from tesoro.operators.staging import stage_revenue
 from tesoro.plans import models
 from tesoro.plans.control import LoadControl

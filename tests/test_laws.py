@@ -47,3 +47,32 @@ def test_slice_filter_reaches_the_scan(spark, small_dir):
     df = jobs._non_earmarked(spark, small_dir).select("modificado")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(seccion), EqualTo(seccion,I)]" in plan
+
+
+def test_subtotal_and_balance_lines_are_netted_out(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from tesoro.operators.quality import balance_subtotal_double_count
+
+    day = dt.date(2024, 3, 31)
+    lines = [
+        ("Ingreso", "A. Ingresos presupuestarios del periodo", 30),
+        ("Ingreso", "A1. Ingresos de libre disposición", 10),
+        ("Ingreso", "A2. Transferencias etiquetadas", 20),
+        ("Egreso", "B. Egresos presupuestarios del periodo", -25),
+        ("Egreso", "B1. Gasto no etiquetado", -25),
+        ("Remanente", "C. Remanentes de ejercicios previos", 5),
+        (" balance ", "I. Balance presupuestario (I = A - B + C)", 10),
+        ("Deuda", "Sin código", 1),
+    ]
+    rows = [(t, Decimal(a), c, None, day, "2024_Q1", None) for t, c, a in lines]
+    df = spark.createDataFrame(
+        rows,
+        "type string, amount decimal(20,2), concept string, sublabel string, full_date date, "
+        "year_quarter string, surrogate_key string",
+    )
+    got = balance_subtotal_double_count({"balance_ledger": df}).first()
+    assert got.total_all_lines == Decimal("26.00")
+    assert got.total_net == Decimal("11.00")
+    assert got.n_restating_rows == 3 and got.n_rows == 8
