@@ -76,3 +76,27 @@ def test_subtotal_and_balance_lines_are_netted_out(spark):
     assert got.total_all_lines == Decimal("26.00")
     assert got.total_net == Decimal("11.00")
     assert got.n_restating_rows == 3 and got.n_rows == 8
+
+
+def test_approximate_key_counts_stay_within_five_percent(spark, small_dir):
+    from oracle import data_dir
+
+    from tesoro.functions import clean_text
+    from tesoro.schemas import LEDGERS
+
+    folder = data_dir("sf0.01")
+    approx = jobs.approx_distinct_surrogate_keys(spark, folder)
+    exact = None
+    for name in LEDGERS:
+        part = (
+            spark.read.parquet(f"{folder}/{name}.parquet")
+            .groupBy("_load_run")
+            .agg(F.count_distinct(clean_text("surrogate_key")).alias("exact"))
+            .withColumn("ledger", F.lit(name))
+        )
+        exact = part if exact is None else exact.unionByName(part)
+    rows = approx.join(exact, ["ledger", "_load_run"]).collect()
+    assert len(rows) == approx.count()
+    within = [r for r in rows if abs(r.approx_keys - r.exact) <= 0.05 * r.exact]
+    assert len(within) >= 0.95 * len(rows)
+    assert all(r.approx_keys <= r.n_rows for r in rows)
