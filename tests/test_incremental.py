@@ -21,6 +21,7 @@ def _rows(df):
 
 
 def test_two_loads(spark):
+    # Made-up revenue rows for the test.
     d = dt.date
     first = spark.createDataFrame([("a", d(2024, 3, 31), Decimal(10)), ("b", d(2024, 3, 31), Decimal(20))], SCHEMA)
     second = spark.createDataFrame(

@@ -16,6 +16,7 @@ from tesoro.operators.inflation import attach_prior_period, compound_rate_window
 from tesoro.operators.aggregates import annual_total_with_coverage
 
 T = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+# Spending and revenue rows below are made up for the tests.
 SPENDING = "fecha date, cuarto string, modificado decimal(20,2)"
 
 
@@ -97,6 +98,7 @@ REVENUE = "fecha date, cuarto string, seccion string, concepto string, recaudado
     [(30, 120, 25.0, 25.0), (0, 120, 0.0, 0.0), (30, 0, None, 0.0), (30, -120, None, -25.0)],
 )
 def test_share_ratios(spark, ip, ild, regular, cp):
+    # Made-up revenue lines for the test.
     day = dt.date(2024, 3, 31)
     regular_rows = [
         (day, "2024_Q1", "Otros", "Impuestos", Decimal(ip)),

@@ -55,6 +55,7 @@ def test_subtotal_and_balance_lines_are_netted_out(spark):
 
     from tesoro.operators.quality import balance_subtotal_double_count
 
+    # Made-up report lines for the test.
     day = dt.date(2024, 3, 31)
     lines = [
         ("Ingreso", "A. Ingresos presupuestarios del periodo", 30),
