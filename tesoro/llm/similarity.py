@@ -50,9 +50,9 @@ def _frequencies(documents: DataFrame, width: int) -> np.ndarray:
             part = bins[at : at + (1 << 16)]
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], ["bin", "n"])
 
-    found = documents.select("text").mapInArrow(count, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas()
+    found = documents.select("text").mapInArrow(count, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
     scale = np.zeros(1 << BINS_BITS, np.uint8)
-    scale[found["bin"].to_numpy(np.int64)] = np.minimum(255, 6 * np.log2(found["n"].to_numpy(float) + 1)).astype(np.uint8)
+    scale[found["bin"].to_numpy()] = np.minimum(255, 6 * np.log2(found["n"].to_numpy() + 1)).astype(np.uint8)
     return scale
 
 
