@@ -123,7 +123,7 @@ def fit_classifier(documents: DataFrame) -> Classifier | None:
             rows = profiles(batch.column("text")).astype(np.float16)
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "profile"])
 
-    rows = chosen.mapInArrow(profile, "lang string, profile binary").toPandas().sort_values(["lang", "profile"])
+    rows = chosen.mapInArrow(profile, "lang string, profile binary").toArrow().to_pandas().sort_values(["lang", "profile"])
     x = np.frombuffer(b"".join(rows["profile"]), np.float16).reshape(-1, FEATURES).astype(np.float32)
     return Classifier(x, rows["lang"].to_numpy(object)) if len(x) else None
 

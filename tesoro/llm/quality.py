@@ -66,9 +66,9 @@ def fit_weights(documents: DataFrame, labels: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(at), pa.array(total[kind, at])], ["quality", "bin", "n"])
 
     rows = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "quality")
-    found = rows.mapInArrow(count, "quality long, bin long, n long").groupBy("quality", "bin").agg(F.sum("n").alias("n")).toPandas()
+    found = rows.mapInArrow(count, "quality long, bin long, n long").groupBy("quality", "bin").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((2, 1 << BINS_BITS))
-    counts[found["quality"].to_numpy(np.int64), found["bin"].to_numpy(np.int64)] = found["n"]
+    counts[found["quality"].to_numpy(), found["bin"].to_numpy()] = found["n"].to_numpy()
     raw, target = counts
     if not raw.sum() or not target.sum():
         return np.zeros(len(raw))
