@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -224,3 +225,36 @@ def revenue_watermark_losses(staged_with_runs: DataFrame, date_col: str = "fecha
         "watermark",
         reason.alias("reason"),
     )
+
+
+def models_due_for_reload(control: DataFrame, ledgers: Mapping[str, DataFrame], models: Sequence[str]) -> DataFrame:
+    """For each model, the rows its raw ledger received after the start of its last finished load.
+
+    A model's ledger follows from its name. A model without a load-control row,
+    or whose last load never ended, counts every row since 2000.
+    """
+
+    def ledger_of(model: str) -> str:
+        kind = next((k for k in ("balance", "revenue") if k in model), "expenditure")
+        return f"{kind}_ledger" + ("_cp" if model.endswith("_cp") else "")
+
+    spark = control.sparkSession
+    names = spark.createDataFrame([(m, ledger_of(m)) for m in models], "model_name string, ledger string")
+    started = control.where("end_time is not null").select("model_name", "start_time")
+    never = F.lit("2000-01-01 00:00:00").cast("timestamp")
+    wanted = names.join(started, "model_name", "left").select("model_name", "ledger", F.coalesce("start_time", never).alias("last_start"))
+    # Each ledger shrinks to one row for each time of extraction before it meets the models.
+    arrived = None
+    for name, rows in ledgers.items():
+        part = rows.groupBy(F.lit(name).alias("ledger"), "_load_run", "_extracted_at").agg(F.count(F.lit(1)).alias("n"))
+        arrived = part if arrived is None else arrived.unionByName(part)
+    pending = F.col("_extracted_at") > F.col("last_start")
+    return (
+        wanted.join(arrived, "ledger", "left")
+        .groupBy("model_name", "ledger", "last_start")
+        .agg(
+            F.coalesce(F.sum(F.when(pending, F.col("n"))), F.lit(0)).cast("bigint").alias("n_pending_rows"),
+            F.count_distinct(F.when(pending, F.col("_load_run"))).alias("n_pending_runs"),
+        )
+        .withColumn("is_due", F.col("n_pending_rows") > 0)
+    )

@@ -79,8 +79,8 @@ def upsert_by_key(
     """Merge ``batch`` into ``target`` by ``keys``; returns the merged target.
 
     A batch row matches the target rows with the same non-NULL keys. Matched
-    target rows take every column from the batch row except those in
-    ``preserve``. Batch rows that match nothing - including rows with a NULL
+    target rows take every column that the batch has from the batch row, except
+    those in ``preserve``. Batch rows that match nothing - including rows with a NULL
     key and repeated unmatched rows - are inserted. Nothing is deleted.
 
     If two batch rows match one target row, computing the result fails with
@@ -97,35 +97,36 @@ def upsert_by_key(
     columns = target.columns
     types = {f.name: f.dataType for f in target.schema.fields}
     aligned = _align(batch, columns, types)
-    payload = [c for c in columns if c not in keys and c not in preserve]
+    delivered = {c.lower() for c in batch.columns}
+    payload = [c for c in columns if c not in keys and c not in preserve and c.lower() in delivered]
+    keyed = _all_present(keys)
 
     per_key = (
-        aligned.filter(_all_present(keys))
+        aligned.filter(keyed)
         .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("_batch_rows"),
-            F.first(F.struct(*payload)).alias("_new"),
+            F.first(F.struct(F.lit(True).alias("_matched"), *payload)).alias("_new"),
         )
     )
     conflict = F.raise_error(
         F.concat(F.lit(f"{UpsertConflict.__name__}: several batch rows match the target row with key "),
                  F.concat_ws("|", *[F.col(k).cast("string") for k in keys]))
     )
-
-    def merged(column: str) -> Column:
-        if column not in payload:
-            return F.col(column)
-        value = F.when(F.col("_batch_rows") == 1, F.col(f"_new.{column}")).otherwise(F.col(column))
-        if column == payload[0]:
-            value = F.when(F.col("_batch_rows") > 1, conflict.cast(types[column])).otherwise(value)
-        return value.alias(column)
-
-    updated = target.join(per_key, keys, "left").select(*[merged(c) for c in columns])
+    # In a filter, the check holds for every action, whichever columns it reads.
+    single = F.when(F.coalesce("_batch_rows", F.lit(1)) == 1, True).otherwise(conflict.cast("boolean"))
+    updated = (
+        target.filter(keyed)
+        .join(per_key, keys, "left")
+        .filter(single)
+        .select(*[F.when(F.col("_new._matched"), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in payload else F.col(c) for c in columns])
+    )
     # Distinct keys are deduplicated map-side first, so a key repeated on many
     # target rows reaches the anti-join as one row.
-    target_keys = target.select(*keys).filter(_all_present(keys)).distinct()
-    inserted = aligned.join(target_keys, keys, "left_anti")
-    return updated.unionByName(inserted)
+    target_keys = target.select(*keys).filter(keyed).distinct()
+    inserted = aligned.filter(keyed).join(target_keys, keys, "left_anti")
+    # Rows without a key match nothing and take part in no join.
+    return updated.unionByName(inserted).unionByName(target.filter(~keyed)).unionByName(aligned.filter(~keyed))
 
 
 def load_revenue_incrementally(

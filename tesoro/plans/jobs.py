@@ -23,6 +23,7 @@ from tesoro.operators.audit import last_load_windows as last_load_windows_op
 from tesoro.operators.audit import runs_frame
 from tesoro.operators.cleaning import clean_text_columns, fold_label_columns
 from tesoro.operators.incremental import rows_after_watermark, upsert_by_key
+from tesoro.operators.history import entry_versions
 from tesoro.operators.indicators import real_spending_growth
 from tesoro.operators.inflation import attach_prior_period, compound_rate_window
 from tesoro.operators.slices import earmarked_spending, non_earmarked_spending, unclassified_spending
@@ -37,7 +38,7 @@ from tesoro.operators.staging import (
 from tesoro.plans import models
 from tesoro.plans.control import LoadControl
 from tesoro.plans.pipeline import build_all
-from tesoro.plans.replay import load_runs, replay_revenue_loads
+from tesoro.plans.replay import load_runs, refresh_revenue, replay_revenue_loads
 from tesoro.schemas import AUDITED_MODELS, LEDGERS, REVENUE_AMOUNT_COLUMNS, REVENUE_TEXT_COLUMNS
 from tesoro.session import apply_settings, fresh_work_dir
 from tesoro.sources.ledgers import read_table, table_path, validate_raw_ledger_schemas as validate_op
@@ -375,6 +376,38 @@ def resume_revenue_load_after_stop(spark: SparkSession, data_dir: str) -> DataFr
     return replay_revenue_loads(raw, warehouse, control)
 
 
+@job
+def load_revenue_after_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load runs 1 to 7, repair the target by a full refresh a day later, and go on with the later runs.
+
+    The refresh brings back rows that the date watermark had skipped; the loads
+    after it keep them. A last load without a new run changes nothing.
+    """
+    warehouse, control = _warehouse(spark, "revenue-after-refresh", data_dir)
+    raw = read_table(spark, data_dir, "revenue_ledger")
+    early = raw.where("_load_run <= 7")
+    replay_revenue_loads(early, warehouse, control)
+    refreshed_at = early.where("_load_run = 7").agg(F.max("_extracted_at")).first()[0] + timedelta(days=1)
+    refresh_revenue(early, warehouse, control, refreshed_at)
+    replay_revenue_loads(raw, warehouse, control)
+    return replay_revenue_loads(raw, warehouse, control)
+
+
+@job
+def build_revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered version of each revenue entry, with the load runs between which it was valid."""
+    warehouse, _ = _warehouse(spark, "revenue-history", data_dir)
+    staged = stage_revenue_op(read_table(spark, data_dir, "revenue_ledger"), keep=("_loader_id", "_load_run"))
+    return warehouse.replace(entry_versions(staged), "revenue_history")
+
+
+@job
+def models_due_for_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models whose raw ledger received rows after their last finished load."""
+    ledgers = {name: read_table(spark, data_dir, name) for name in LEDGERS}
+    return analysis.models_due_for_reload(read_table(spark, data_dir, "load_control"), ledgers, AUDITED_MODELS)
+
+
 @job
 def refresh_own_revenue_share_after_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue-share mart rebuilt over the target left by the run-by-run loads."""

@@ -3,11 +3,12 @@
 Load k applies the rows of load run k at ``T_k``, the run's latest
 ``_extracted_at``: the first load inserts every row, each later one keeps the
 rows after the date watermark and upserts them by surrogate key. After each
-load the whole target is written as version k of the table and only then is
-the load recorded in the load-control table (start time ``T_k``). A load that
-stops before that record leaves version k-1 as the readable target; a
+load the whole target is written as the next version of the table and only then
+is the load recorded in the load-control table (start time ``T_k``). A load that
+stops before that record leaves the version before as the readable target; a
 restart finds the last recorded load and continues with the next one, so no
-load is applied twice and none is lost.
+load is applied twice and none is lost. Each version stores the last run in
+it, so loads go on from a full refresh as from any other version.
 """
 
 from __future__ import annotations
@@ -40,28 +41,6 @@ def load_runs(staged_with_runs: DataFrame) -> list[tuple[int, datetime]]:
     return [(int(r["_load_run"]), r["run_time"]) for r in rows]
 
 
-def last_recorded_load(
-    warehouse: Warehouse,
-    control: LoadControl,
-    model: str,
-    run_time_of: Callable[[int], datetime | None],
-) -> int | None:
-    """The latest committed table version whose load is recorded in load control.
-
-    Loads are applied in order and recorded with their load time as start
-    time, so the newest committed version whose run time equals the recorded
-    start time is the last finished load. A version written by a load that
-    stopped before its record does not match and is ignored.
-    """
-    recorded = control.start_time(model)
-    if recorded is None:
-        return None
-    for version in reversed(warehouse.versions(model)):
-        if run_time_of(version) == recorded:
-            return version
-    return None
-
-
 def apply_revenue_load(
     warehouse: Warehouse,
     control: LoadControl,
@@ -69,19 +48,25 @@ def apply_revenue_load(
     batch: DataFrame,
     run: int,
     run_time: datetime,
-    previous: int | None,
     hook: PhaseHook | None = None,
     now: Callable[[], datetime] | None = None,
+    full_refresh: bool = False,
 ) -> DataFrame:
-    """Apply one load: upsert ``batch`` into version ``previous``, write version ``run``."""
+    """Apply one load to the target and write its next version, which then holds ``run``.
+
+    ``full_refresh`` replaces the target by ``batch``, all rows up to ``run``.
+    """
     if hook:
         hook(run, "start")
-    target = warehouse.read_version(model, previous) if previous is not None else None
-    result = load_revenue_incrementally(batch, target, run_time)
-    written = warehouse.write_version(result, model, run)
+    applied = warehouse.last_applied(model)
+    version = applied[0] + 1 if applied else 1
+    target = warehouse.read_version(model, applied[0]) if applied else None
+    result = load_revenue_incrementally(batch, target, run_time, full_refresh)
+    written = warehouse.write_version(result, model, version)
     if hook:
         hook(run, "written")
     control.record([(model, run_time)], now() if now else run_time)
+    warehouse.mark_applied(model, version, run)
     if hook:
         hook(run, "recorded")
     return written
@@ -110,16 +95,20 @@ def replay_revenue_loads(
     folder (partition pruning). Returns the final target.
     """
     staged = stage_runs(raw, warehouse, model)
-    runs = load_runs(staged)
-    times = dict(runs)
-    done = last_recorded_load(warehouse, control, model, times.get)
-    previous = done
-    for run, run_time in runs:
-        if done is not None and run <= done:
+    applied = warehouse.last_applied(model)
+    for run, run_time in load_runs(staged):
+        if applied and run <= applied[1]:
             continue
         batch = staged.filter(F.col("_load_run") == F.lit(run)).drop(*LOADER_COLUMNS)
-        apply_revenue_load(warehouse, control, model, batch, run, run_time, previous, hook, now)
-        previous = run
-    if previous is None:
+        apply_revenue_load(warehouse, control, model, batch, run, run_time, hook, now)
+    if not warehouse.last_applied(model):
         raise ValueError("the revenue ledger holds no load run")
-    return warehouse.read_version(model, previous)
+    return warehouse.current(model)
+
+
+def refresh_revenue(
+    raw: DataFrame, warehouse: Warehouse, control: LoadControl, run_time: datetime, model: str = "int_revenue_detail"
+) -> DataFrame:
+    """Replace the target by every row of ``raw``, whatever its date; later loads go on after its last run."""
+    last = int(raw.agg(F.max("_load_run")).first()[0])
+    return apply_revenue_load(warehouse, control, model, stage_revenue(raw), last, run_time, full_refresh=True)

@@ -3,7 +3,7 @@
 Tables are plain Parquet folders under a warehouse root. Plain Parquet has no
 transactions, and Spark refuses to overwrite a folder that the same plan
 reads, so every table write goes to a fresh version folder
-``<root>/<name>/v<NNNNNN>``; Spark's ``_SUCCESS`` marker commits it, and
+``<root>/<name>/v<number>``; Spark's ``_SUCCESS`` marker commits it, and
 readers take the newest committed version. A job that stops half-way leaves
 the previous version readable. This assumes one writer per table.
 
@@ -20,7 +20,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION_DIR = re.compile(r"^v(\d{6})$")
+_VERSION_DIR = re.compile(r"^v(\d+)$")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -107,12 +107,39 @@ class Warehouse:
         return self.spark.read.parquet(self.version_dir(name, version))
 
     def current(self, name: str) -> DataFrame | None:
-        """The newest committed version of a table, or None if it was never written."""
+        """The newest committed version of a table, or None if it was never written.
+
+        A table loaded run by run shows only versions whose load is finished.
+        """
+        applied = self.last_applied(name)
+        if applied:
+            return self.read_version(name, applied[0])
         versions = self.versions(name)
         if not versions:
             return None
         return self.read_version(name, versions[-1])
 
+    # -- load progress -----------------------------------------------------
+    def mark_applied(self, name: str, version: int, run: int) -> None:
+        """Store with a version the last load run in it; this finishes the load."""
+        stream = self._fs.create(self._Path(f"{self.version_dir(name, version)}/_applied_run"), True)
+        try:
+            stream.writeLong(run)
+        finally:
+            stream.close()
+
+    def last_applied(self, name: str) -> tuple[int, int] | None:
+        """The newest version whose load is finished, and the last load run in it."""
+        for version in reversed(self.versions(name)):
+            path = self._Path(f"{self.version_dir(name, version)}/_applied_run")
+            if self._fs.exists(path):
+                stream = self._fs.open(path)
+                try:
+                    return version, stream.readLong()
+                finally:
+                    stream.close()
+        return None
+
     # -- writes ----------------------------------------------------------
     def write_version(
         self,

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesoro.operators.slices import section_group
 from tesoro.operators.staging import conform_expenditure, stage_expenditure, stage_revenue
 from tesoro.plans.control import LoadControl
-from tesoro.plans.replay import apply_revenue_load, last_recorded_load, load_runs
+from tesoro.plans.replay import apply_revenue_load, load_runs
 from tesoro.schemas import BALANCE_COLUMNS, EXPENDITURE_COLUMNS, LOADER_COLUMNS
 from tesoro.sources.tables import Warehouse
 
@@ -50,34 +48,25 @@ def stream_revenue_ingest(
 
     Within a micro-batch the runs are applied in ascending order, each exactly
     as one incremental load (watermark, upsert by key, load time ``T_k``), and
-    each is written as table version k and then recorded. A run that is
+    each is written as the next table version and then recorded. A run that is
     already recorded is skipped, so replaying a micro-batch after a failure
     applies no run twice. The loader lands each run whole, so no run is split
     between micro-batches.
     """
     staged = stage_revenue(read_ledger_stream(spark, path), keep=("_load_run", "_extracted_at"))
 
-    raw_runs = spark.read.parquet(path)
-
-    def run_time_of(run: int) -> datetime | None:
-        row = raw_runs.filter(F.col("_load_run") == F.lit(run)).agg(F.max("_extracted_at").alias("t")).collect()
-        return row[0]["t"] if row else None
-
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        runs = load_runs(batch)
-        previous = last_recorded_load(warehouse, control, model, run_time_of)
-        for run, run_time in runs:
-            if previous is not None and run <= previous:
+        applied = warehouse.last_applied(model)
+        for run, run_time in load_runs(batch):
+            if applied and run <= applied[1]:
                 continue
             rows = batch.filter(F.col("_load_run") == F.lit(run)).drop(*LOADER_COLUMNS)
-            apply_revenue_load(warehouse, control, model, rows, run, run_time, previous)
-            previous = run
+            apply_revenue_load(warehouse, control, model, rows, run, run_time)
 
     _run_to_completion(staged.writeStream.foreachBatch(apply), checkpoint)
-    final = last_recorded_load(warehouse, control, model, run_time_of)
-    if final is None:
+    if not warehouse.last_applied(model):
         raise ValueError("no load run was ingested")
-    return warehouse.read_version(model, final)
+    return warehouse.current(model)
 
 
 def stream_quarterly_balance(

@@ -157,3 +157,73 @@ def test_replay_matches_declarative_rule(spark, small_dir, replayed):
             source = later[-1] if later else r
             out.append(tuple(source[c] for c in cols) + (r["run_time"],))
     assert sorted(out, key=repr) == replayed
+
+
+def test_upsert_conflict_fails_whatever_is_read(spark):
+    target = spark.createDataFrame([("a", dt.date(2024, 1, 1), Decimal(1))], SCHEMA)
+    batch = spark.createDataFrame([("a", None, Decimal(2)), ("a", None, Decimal(3))], SCHEMA)
+    merged = upsert_by_key(target, batch, ["surrogate_key"])
+    for action in (merged.count, merged.select("recaudado").collect):
+        with pytest.raises(Exception, match="UpsertConflict"):
+            action()
+
+
+def test_upsert_keeps_columns_that_the_batch_lacks(spark):
+    target = spark.createDataFrame([("a", 1, "kept"), (None, 5, "x")], "k string, v int, note string")
+    batch = spark.createDataFrame([("a", 2), (None, 3)], "k string, v int")
+    got = sorted(map(tuple, upsert_by_key(target, batch, ["k"]).collect()), key=repr)
+    assert got == sorted([("a", 2, "kept"), (None, 5, "x"), (None, 3, None)], key=repr)
+
+
+def test_loads_go_on_after_a_full_refresh_with_long_run_numbers(spark):
+    from tesoro.plans.control import LoadControl
+    from tesoro.plans.replay import refresh_revenue, replay_revenue_loads
+    from tesoro.schemas import REVENUE_COLUMNS
+    from tesoro.session import fresh_work_dir
+    from tesoro.sources.tables import Warehouse
+
+    def record(run, key, date, amount):  # made-up revenue rows for the test
+        row = dict.fromkeys(REVENUE_COLUMNS) | {"surrogate_key": key, "fecha": date, "recaudado": amount}
+        return (*row.values(), run, dt.datetime(2024, run % 12 + 1, 1), f"{run}-{key}")
+
+    schema = ", ".join(f"{c} string" for c in REVENUE_COLUMNS) + ", _load_run long, _extracted_at timestamp, _loader_id string"
+    rows = [
+        record(20240331, "a", "2024-03-31", "1"),
+        record(20240630, "b", "2024-06-30", "2"),
+        record(20240630, "late", "2023-01-01", "3"),
+        record(20240930, "a", "2024-09-30", "9"),
+    ]
+    raw = spark.createDataFrame(rows, schema)
+    warehouse = Warehouse(spark, fresh_work_dir(spark, "test-refresh"))
+    control = LoadControl(warehouse)
+    keys = lambda df: sorted((r.surrogate_key, int(r.recaudado)) for r in df.collect())
+    early = raw.where("_load_run < 20240900")
+    assert keys(replay_revenue_loads(early, warehouse, control)) == [("a", 1), ("b", 2)]
+    refresh_revenue(early, warehouse, control, dt.datetime(2024, 8, 1))
+    for _ in range(2):
+        assert keys(replay_revenue_loads(raw, warehouse, control)) == [("a", 9), ("b", 2), ("late", 3)]
+
+
+def test_entry_versions(spark):
+    from tesoro.operators.history import entry_versions
+
+    rows = [("1", 1, "k", None), ("1", 1, "k", None), ("2", 3, "k", None), ("3", 3, None, None), ("4", 3, None, None)]
+    staged = spark.createDataFrame(rows, "_loader_id string, _load_run long, surrogate_key string, fecha date")
+    got = {r._loader_id: (r.version, r.valid_from_run, r.valid_to_run, r.is_current) for r in entry_versions(staged).collect()}
+    assert got == {"1": (1, 1, 3, False), "2": (2, 3, None, True), "3": (1, 3, None, True), "4": (1, 3, None, True)}
+
+
+def test_balance_lines_without_type_are_kept(spark):
+    from tesoro.operators.quality import balance_subtotal_double_count
+
+    rows = [("q", None, None, Decimal(5)), ("q", "Ingreso", "A. x", Decimal(3)), ("q", "Ingreso", "A1. x", Decimal(3)), ("q", "Balance", None, Decimal(8))]
+    ledger = spark.createDataFrame(rows, "year_quarter string, type string, concept string, amount decimal(20,2)")
+    [row] = balance_subtotal_double_count({"made-up": ledger}).collect()
+    assert (row.total_all_lines, row.total_net, row.n_restating_rows, row.n_rows) == (19, 8, 2, 4)
+
+
+def test_versions_differ_when_a_value_moves_between_columns(spark):
+    from tesoro.operators.quality import _row_hash
+
+    rows = spark.createDataFrame([("x", None), (None, "x")], "a string, b string")
+    assert rows.select(_row_hash(["a", "b"])).distinct().count() == 2
