@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose encodings a task remembers; older ones are worked out again.
-MEMORY_WORDS = 150_000
+MEMORY_WORDS = 250_000
 #: White space as Unicode defines it; ``\\s`` has four control characters more.
 WHITE_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 
@@ -199,6 +199,8 @@ class Tokenizer:
     def _encode_chunk(self, chunk: str) -> tuple[int, bytes, bytes]:
         """A chunk's number of tokens, their ids as decimal numbers, and the text they decode to."""
         words = self.words
+        if chunk.isalpha() and len(chunk) < 100:  # letters only: a single piece
+            return self._written(words[chunk])
         return self._written(tuple([i for piece in self.pieces.findall(chunk) for i in (words[piece] if len(piece) < 100 else self._encode_word(piece))]))
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
@@ -210,7 +212,8 @@ class Tokenizer:
         return tuple([vocabulary[token] for token in self.encoder.encode(parts)])
 
     def _written(self, ids: tuple[int, ...]) -> tuple[int, bytes, bytes]:
-        return len(ids), " ".join(map(str, ids)).encode(), "".join(self.decode([ids])).encode()
+        text = "".join(self.decode([ids])) if self.decoder else " ".join([self.tokens[i] for i in ids])
+        return len(ids), " ".join(map(str, ids)).encode(), text.encode()
 
     def chunks(self, text: str) -> Iterator[tuple[int, bytes, bytes]]:
         """``_encode_chunk`` of each part of a text between white space or special tokens."""
