@@ -57,7 +57,7 @@ def fit_weights(documents: DataFrame, labels: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 << BINS_BITS), np.int64)
-        for batch in words.slices(batches):
+        for batch in words.slices(batches, most_bytes=1 << 20):
             bins, owners = _bins(batch.column("text"))
             target = batch.column("quality").to_numpy(zero_copy_only=False)[owners].astype(bool)
             total[1] += np.bincount(bins[target], minlength=total.shape[1])
@@ -106,8 +106,12 @@ def resample(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     @F.pandas_udf("double")
     def weigh(texts: pd.Series) -> pd.Series:
-        bins, owners = _bins(pa.array(texts, pa.large_string(), from_pandas=True))
-        return pd.Series(np.bincount(owners, ratios.value[bins], minlength=len(texts)))
+        whole = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string(), from_pandas=True)], ["text"])
+        weights = [np.zeros(0)]
+        for part in words.slices(iter([whole]), most_bytes=1 << 20):
+            bins, owners = _bins(part.column(0))
+            weights.append(np.bincount(owners, ratios.value[bins], minlength=part.num_rows))
+        return pd.Series(np.concatenate(weights))
 
     chance = (F.pmod(F.xxhash64(F.lit("gumbel"), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weighed = documents.withColumn("log_weight", weigh("text"))
