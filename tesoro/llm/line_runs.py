@@ -78,12 +78,14 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         due = runs.where((F.col("length") >= size) & (F.col("length") < 2 * size))
         head = ranks.select("doc_id", F.col("line").alias("start"), F.col("rank").alias("head"))
         tail = ranks.select("doc_id", F.col("line").alias("tail_start"), F.col("rank").alias("tail"))
-        named.append(
+        found = (
             due.join(head, ["doc_id", "start"])
             .withColumn("tail_start", F.col("start") + F.col("length") - size)
             .join(tail, ["doc_id", "tail_start"])
             .select("doc_id", "start", "length", "head", "tail")
         )
+        # Written at once, so that the last plan stays small however many doublings there are.
+        named.append(stored(found, "named-runs"))
         if 2 * size <= longest:
             in_order = Window.partitionBy("doc_id").orderBy("line")
             pairs = ranks.withColumns({"next": F.lead("rank", size).over(in_order), "at": F.lead("line", size).over(in_order)})
