@@ -11,8 +11,8 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,9 +123,14 @@ def fit_classifier(documents: DataFrame) -> Classifier | None:
             rows = profiles(batch.column("text")).astype(np.float16)
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "profile"])
 
-    rows = chosen.mapInArrow(profile, "lang string, profile binary").toArrow().to_pandas().sort_values(["lang", "profile"])
-    x = np.frombuffer(b"".join(rows["profile"]), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    return Classifier(x, rows["lang"].to_numpy(object)) if len(x) else None
+    # Sorted, so that the machines don't depend on the order in which tasks end.
+    rows = chosen.mapInArrow(profile, "lang string, profile binary").toArrow().sort_by([("lang", "ascending"), ("profile", "ascending")])
+    if not rows.num_rows:
+        return None
+    # All profiles have the same size, so they follow each other as the rows of a matrix.
+    data = rows["profile"].combine_chunks().buffers()[2]
+    x = np.frombuffer(data, np.float16, rows.num_rows * FEATURES).reshape(-1, FEATURES).astype(np.float32)
+    return Classifier(x, np.array(rows["lang"].to_pylist(), object))
 
 
 def identify_language(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
@@ -136,17 +141,23 @@ def identify_language(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
     """
     fitted = documents.sparkSession.sparkContext.broadcast(fit_classifier(learn_from))
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        out = pd.DataFrame({"lang_pred": np.full(len(texts), UNDETERMINED, object), "score": np.zeros(len(texts))})
-        lettered = np.array([isinstance(t, str) and any(map(str.isalpha, t)) for t in texts], bool)
-        at = np.flatnonzero(lettered)
-        if fitted.value:
-            for start in range(0, len(at), 1024):
-                rows = at[start : start + 1024]
-                found, score = fitted.value.predict(profiles(pa.array(texts.iloc[rows], pa.large_string())))
-                out.iloc[rows, 0], out.iloc[rows, 1] = found, score
-        return out
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        found, scores = [np.zeros(0, object)], [np.zeros(0)]
+        for start in range(0, len(texts), 1024):
+            rows = pa.RecordBatch.from_arrays([texts.slice(start, 1024)], ["text"])
+            for part in words.slices(iter([rows]), most_bytes=1 << 20):
+                languages, score = fitted.value.predict(profiles(part.column(0))) if fitted.value else ([UNDETERMINED] * len(part), np.zeros(len(part)))
+                found.append(languages)
+                scores.append(score)
+        lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False)
+        return pa.StructArray.from_arrays(
+            [
+                pc.if_else(lettered, pa.array(np.concatenate(found), pa.string()), UNDETERMINED),
+                pc.if_else(lettered, pa.array(np.concatenate(scores), pa.float64()), 0.0),
+            ],
+            ["lang_pred", "score"],
+        )
 
     return documents.withColumn("_found", predict("text")).select("*", "_found.*").drop("_found")
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,14 +103,13 @@ def resample(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     ratios = documents.sparkSession.sparkContext.broadcast(fit_weights(documents, labels))
 
-    @F.pandas_udf("double")
-    def weigh(texts: pd.Series) -> pd.Series:
-        whole = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string(), from_pandas=True)], ["text"])
+    @F.arrow_udf("double")
+    def weigh(texts: pa.Array) -> pa.Array:
         weights = [np.zeros(0)]
-        for part in words.slices(iter([whole]), most_bytes=1 << 20):
+        for part in words.slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), most_bytes=1 << 20):
             bins, owners = _bins(part.column(0))
             weights.append(np.bincount(owners, ratios.value[bins], minlength=part.num_rows))
-        return pd.Series(np.concatenate(weights))
+        return pa.array(np.concatenate(weights))
 
     chance = (F.pmod(F.xxhash64(F.lit("gumbel"), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weighed = documents.withColumn("log_weight", weigh("text"))
