@@ -116,21 +116,25 @@ def fit_classifier(documents: DataFrame) -> Classifier | None:
     if not counts:
         return None
     share = F.coalesce(*[F.when(F.col("lang") == lang, min(1.0, ROWS_PER_LANGUAGE / n)) for lang, n in counts.items()])
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("lang", "text")
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("lang", "text", F.xxhash64("doc_id").alias("key"))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
             rows = profiles(batch.column("text")).astype(np.float16)
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "profile"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("lang"), batch.column("key"), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "key", "profile"]
+            )
 
-    # Sorted, so that the machines don't depend on the order in which tasks end.
-    rows = chosen.mapInArrow(profile, "lang string, profile binary").toArrow().sort_by([("lang", "ascending"), ("profile", "ascending")])
+    rows = chosen.mapInArrow(profile, "lang string, key long, profile binary").toArrow()
     if not rows.num_rows:
         return None
     # All profiles have the same size, so they follow each other as the rows of a matrix.
-    data = rows["profile"].combine_chunks().buffers()[2]
-    x = np.frombuffer(data, np.float16, rows.num_rows * FEATURES).reshape(-1, FEATURES).astype(np.float32)
-    return Classifier(x, np.array(rows["lang"].to_pylist(), object))
+    parts = [np.frombuffer(part.buffers()[2], np.float16, len(part) * FEATURES) for part in rows["profile"].chunks if len(part)]
+    x, languages = np.concatenate(parts).reshape(-1, FEATURES), np.array(rows["lang"].to_pylist(), object)
+    # In an order that doesn't depend on how the documents are spread over tasks.
+    order = np.lexsort((rows["key"].to_numpy(), languages.astype(str)))
+    del rows, parts
+    return Classifier(x[order].astype(np.float32), languages[order])
 
 
 def identify_language(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
