@@ -140,7 +140,8 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
 
     met = kept.select("doc_id", "n_shingles", F.posexplode("first").alias("place", "gram"))
     hubs = met.groupBy("gram").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").select("gram", "hub")
-    met = stored(met.join(hubs, "gram"), "met")
+    # Spark takes exploded arrays for far smaller than they are, and would broadcast them through its driver.
+    met = stored(met.join(hubs.hint("merge"), "gram"), "met")
 
     # First each document is compared with one other for each n-gram where it meets any.
     by_hub = met.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
