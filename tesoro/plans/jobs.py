@@ -26,7 +26,7 @@ from tesoro.operators.incremental import rows_after_watermark, upsert_by_key
 from tesoro.operators.history import entry_versions
 from tesoro.operators.indicators import real_spending_growth
 from tesoro.operators.inflation import attach_prior_period, compound_rate_window
-from tesoro.operators.slices import earmarked_spending, non_earmarked_spending, unclassified_spending
+from tesoro.operators.slices import earmarked_spending, non_earmarked_spending, section_group, unclassified_spending
 from tesoro.operators.staging import (
     conform_balance as conform_balance_op,
     conform_expenditure as conform_expenditure_op,
@@ -537,19 +537,14 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def spending_required_fields_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slice rows missing date, section, amended amount or surrogate key."""
-    _, non_earmarked, earmarked, _ = _spending_and_growth(spark, data_dir)
-    parts = []
-    for slice_name, df in (("non_earmarked", non_earmarked), ("earmarked", earmarked)):
-        for column in ("fecha", "seccion", "modificado", "surrogate_key"):
-            parts.append(
-                checks.check_not_null(df, column).select(
-                    F.lit(slice_name).alias("slice"), F.lit(column).alias("column_name"), "surrogate_key", "codigo"
-                )
-            )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    required = ("fecha", "seccion", "modificado", "surrogate_key")
+    missing = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in required]), lambda name: name.isNotNull())
+    return (
+        _conformed_expenditure(spark, data_dir)
+        .withColumn("slice", section_group())
+        .filter(F.col("slice") != F.lit("none"))
+        .select("slice", F.explode(missing).alias("column_name"), "surrogate_key", "codigo")
+    )
 
 
 @job
