@@ -122,19 +122,19 @@ def fit_classifier(documents: DataFrame) -> Classifier | None:
         for batch in words.slices(batches):
             rows = profiles(batch.column("text")).astype(np.float16)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("lang"), batch.column("key"), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "key", "profile"]
+                [batch.column("lang"), batch.column("key"), pa.array([pa.compress(r.tobytes(), "zstd", asbytes=True) for r in rows], pa.binary())],
+                ["lang", "key", "profile"],
             )
 
     rows = chosen.mapInArrow(profile, "lang string, key long, profile binary").toArrow()
     if not rows.num_rows:
         return None
-    # All profiles have the same size, so they follow each other as the rows of a matrix.
-    parts = [np.frombuffer(part.buffers()[2], np.float16, len(part) * FEATURES) for part in rows["profile"].chunks if len(part)]
-    x, languages = np.concatenate(parts).reshape(-1, FEATURES), np.array(rows["lang"].to_pylist(), object)
     # In an order that doesn't depend on how the documents are spread over tasks.
-    order = np.lexsort((rows["key"].to_numpy(), languages.astype(str)))
-    del rows, parts
-    return Classifier(x[order].astype(np.float32), languages[order])
+    rows = rows.sort_by([("lang", "ascending"), ("key", "ascending")])
+    x = np.empty((rows.num_rows, FEATURES), np.float32)
+    for n, packed in enumerate(rows["profile"]):
+        x[n] = np.frombuffer(pa.decompress(packed.as_buffer(), 2 * FEATURES, "zstd"), np.float16)
+    return Classifier(x, np.array(rows["lang"].to_pylist(), object))
 
 
 def identify_language(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
