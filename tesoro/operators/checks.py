@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -77,18 +77,33 @@ def violations(test: DataTest, relations: dict[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown test {test.test!r}")
 
 
-def failure_count(test: DataTest, relations: dict[str, DataFrame]) -> DataFrame:
-    """One row ``(test_name, failures)``.
+def _breaks(test: DataTest) -> Column | None:
+    """Whether a row violates a test that looks at each row by itself; None for other tests."""
+    if test.test == "not_null":
+        return F.col(test.column).isNull()
+    if test.test == "accepted_values":
+        return ~F.col(test.column).isin(*test.values)
+    return None
+
+
+def failure_counts(tests: Sequence[DataTest], relations: dict[str, DataFrame]) -> list[DataFrame]:
+    """Rows ``(test_name, failures)`` for all tests.
 
     not_null counts NULL rows, unique counts repeated values, accepted_values
-    counts rows outside the list and relationship counts orphan child rows.
+    counts rows outside the list and relationship counts orphan child rows. The
+    tests that look at each row by itself share one scan of their relation.
     """
-    found = violations(test, relations)
-    if test.test in ("accepted_values",):
-        failures = F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint")
-    else:
-        failures = F.count(F.lit(1)).cast("bigint")
-    return found.agg(failures.alias("failures")).select(F.lit(test.name).alias("test_name"), "failures")
+    parts, by_row = [], {}
+    for test in tests:
+        broken = _breaks(test)
+        if broken is None:
+            found = violations(test, relations).agg(F.count(F.lit(1)).alias("failures"))
+            parts.append(found.select(F.lit(test.name).alias("test_name"), "failures"))
+        else:
+            by_row.setdefault(test.relation, {})[test.name] = F.count_if(broken).alias(test.name)
+    for relation, counts in by_row.items():
+        parts.append(relations[relation].agg(*counts.values()).unpivot([], list(counts), "test_name", "failures"))
+    return parts
 
 
 _RESULT_SCHEMA = StructType(
@@ -102,7 +117,7 @@ _RESULT_SCHEMA = StructType(
 
 def run_data_tests(spark: SparkSession, tests: Sequence[DataTest], relations: dict[str, DataFrame]) -> DataFrame:
     """One row per test: ``test_name``, ``failures`` and ``passed``."""
-    parts = [failure_count(t, relations) for t in tests]
+    parts = failure_counts(tests, relations)
     if not parts:
         return spark.createDataFrame([], _RESULT_SCHEMA)
     out = parts[0]

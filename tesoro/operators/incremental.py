@@ -129,6 +129,39 @@ def upsert_by_key(
     return updated.unionByName(inserted).unionByName(target.filter(~keyed)).unionByName(aligned.filter(~keyed))
 
 
+def load_counts(
+    staged: DataFrame,
+    target: DataFrame | None,
+    key: str = "surrogate_key",
+    date_col: str = "fecha",
+    floor: date = WATERMARK_FLOOR,
+) -> DataFrame:
+    """What a load of ``staged`` does to ``target``, as one row.
+
+    ``watermark`` (NULL without a target), ``n_kept`` rows after it, ``n_matched``
+    of them whose key the target has, ``n_updated`` target rows that these
+    replace, and ``n_conflicts``: keys of the target that several rows match.
+    """
+    if target is None:
+        target, kept, bound = staged.limit(0), staged, F.lit(None).cast("date")
+    else:
+        kept, bound = rows_after_watermark(staged, target, date_col, floor), watermark(target, date_col, floor)
+    # Both sides are counted by key first, so a frequent key is one row in the join.
+    batch = kept.groupBy(key).agg(F.count("*").alias("n"))
+    held = target.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n_held"))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    return (
+        batch.join(held, key, "left")
+        .agg(
+            total("n").alias("n_kept"),
+            total(F.when(F.col("n_held") > 0, F.col("n"))).alias("n_matched"),
+            total("n_held").alias("n_updated"),
+            F.count_if((F.col("n_held") > 0) & (F.col("n") > 1)).alias("n_conflicts"),
+        )
+        .withColumn("watermark", bound)
+    )
+
+
 def load_revenue_incrementally(
     staged: DataFrame,
     target: DataFrame | None,

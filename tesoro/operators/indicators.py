@@ -104,7 +104,7 @@ CP_ILD_CONCEPTS = (
 SHARE_COLUMNS = ("grain", "cuarto", "year", "ip_recaudado", "ild_recaudado", "ip_sobre_ild_pct", "create_dttm")
 
 
-def _regular_categories() -> dict[str, Column]:
+def regular_categories() -> dict[str, Column]:
     return {
         "ip_recaudado": fold_label(F.col("concepto")).isin(*REGULAR_IP_CONCEPTS),
         "ild_recaudado": fold_label(F.col("seccion")) == F.lit(REGULAR_ILD_SECTION),
@@ -145,7 +145,7 @@ def own_revenue_share(revenue: DataFrame, run_ts: datetime | Column | None = Non
     ``'QUARTER'`` rows by ``cuarto`` with the year of the earliest date. A NULL
     key forms its own group in each grain.
     """
-    categories = _regular_categories()
+    categories = regular_categories()
     sums = [conditional_sum(pred, "recaudado").alias(name) for name, pred in categories.items()]
     keyed = revenue.select(
         F.year("fecha").cast("int").alias("_year"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesoro.functions import AUTO_FORMATS, DEFAULT_FORMATS, parse_amount, parse_date
-from tesoro.operators import analysis, checks, quality
+from tesoro.operators import analysis, checks, quality, reports
 from tesoro.operators.aggregates import annual_total_with_coverage, quarterly_balance, quarterly_balance_cp
 from tesoro.operators.audit import last_load_windows as last_load_windows_op
 from tesoro.operators.audit import runs_frame
@@ -37,9 +37,9 @@ from tesoro.operators.staging import (
 )
 from tesoro.plans import models
 from tesoro.plans.control import LoadControl
-from tesoro.plans.pipeline import build_all
-from tesoro.plans.replay import load_runs, refresh_revenue, replay_revenue_loads
-from tesoro.schemas import AUDITED_MODELS, LEDGERS, REVENUE_AMOUNT_COLUMNS, REVENUE_TEXT_COLUMNS
+from tesoro.plans.pipeline import build_all, publish_to_catalog
+from tesoro.plans.replay import audit_revenue_loads, load_runs, refresh_revenue, replay_revenue_loads
+from tesoro.schemas import AUDITED_MODELS, LEDGERS, MART_MODELS, REVENUE_AMOUNT_COLUMNS, REVENUE_TEXT_COLUMNS
 from tesoro.session import apply_settings, fresh_work_dir
 from tesoro.sources.ledgers import read_table, table_path, validate_raw_ledger_schemas as validate_op
 from tesoro.sources.rates import read_rate_table
@@ -512,26 +512,12 @@ def approx_distinct_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFr
 
 
 # -- data tests ------------------------------------------------------------------
-def _spending_and_growth(spark: SparkSession, data_dir: str):
-    rates = _rates(spark, data_dir)
-    conformed = _conformed_expenditure(spark, data_dir)
-    non_earmarked = non_earmarked_spending(conformed, RUN_TS)
-    earmarked = earmarked_spending(conformed, RUN_TS)
-    growth = real_spending_growth(non_earmarked, rates, RUN_TS)
-    return rates, non_earmarked, earmarked, growth
-
-
 @job
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fourteen declared data tests with their violation counts."""
-    rates, non_earmarked, earmarked, growth = _spending_and_growth(spark, data_dir)
-    relations = {
-        "inflation_rates": rates,
-        "non_earmarked_spending": non_earmarked,
-        "earmarked_spending": earmarked,
-        "real_spending_growth": growth,
-    }
-    return checks.run_data_tests(spark, checks.ALL_TESTS, relations)
+    """Write the spending slices, test them, and publish the growth mart if they pass; the fourteen results."""
+    warehouse, control = _warehouse(spark, "data-tests", data_dir)
+    slices = models.build_spending_marts(read_table(spark, data_dir, "expenditure_ledger"), warehouse, control, RUN_TS)
+    return models.build_tested_growth(*slices, _rates(spark, data_dir), warehouse, control, RUN_TS)
 
 
 @job
@@ -559,7 +545,8 @@ def spending_section_values_check(spark: SparkSession, data_dir: str) -> DataFra
 
 @job
 def growth_years_without_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    rates, _, _, growth = _spending_and_growth(spark, data_dir)
+    rates = _rates(spark, data_dir)
+    growth = real_spending_growth(_non_earmarked(spark, data_dir), rates, RUN_TS)
     return checks.check_relationship(growth, "year", rates, "year").select("year")
 
 
@@ -586,7 +573,7 @@ def last_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_load_windows_op(control, models_df, RUN_TS)
 
 
-# -- pipeline, descriptions, streams ------------------------------------------------------
+# -- pipeline and catalog ------------------------------------------------------
 @job
 def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One full run producing all twenty relations; returns one row per relation."""
@@ -596,20 +583,68 @@ def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def publish_model_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the spending marts and growth table with descriptions; list them back."""
-    from tesoro.plans.pipeline import published_descriptions
-
+    """Publish the spending marts and growth table with descriptions; list them as the catalog has them."""
     warehouse, control = _warehouse(spark, "descriptions", data_dir)
     rates = models.read_rates_validated(spark, _rates(spark, data_dir))
     non_earmarked, _ = models.build_spending_marts(
         read_table(spark, data_dir, "expenditure_ledger"), warehouse, control, RUN_TS
     )
     models.build_real_spending_growth(non_earmarked, rates, warehouse, control, RUN_TS)
-    return published_descriptions(
-        warehouse, ["mart_spending_non_earmarked", "mart_spending_earmarked", "mart_real_spending_growth"]
+    tables = ["mart_spending_non_earmarked", "mart_spending_earmarked", "mart_real_spending_growth"]
+    return publish_to_catalog(warehouse, tables).select("table_name", "table_description", "column_name", "description")
+
+
+@job
+def publish_marts_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all eight marts from every raw row and publish them in the catalog database ``marts``."""
+    warehouse, control = _warehouse(spark, "marts", data_dir)
+    raw = _ledgers(spark, data_dir)
+    for edition in ("", "_cp"):
+        models.build_budget_balance_indicator(raw[f"balance_ledger{edition}"], warehouse, control, RUN_TS, ACTOR, cp=bool(edition))
+    non_earmarked, _ = models.build_spending_marts(raw["expenditure_ledger"], warehouse, control, RUN_TS)
+    models.build_real_spending_growth(non_earmarked, _rates(spark, data_dir), warehouse, control, RUN_TS, enforce_tests=False)
+    revenue = models.build_revenue_table(raw["revenue_ledger"], warehouse, control, RUN_TS)
+    models.publish_own_revenue_share(revenue, warehouse, control, RUN_TS)
+    revenue_cp = models.build_revenue_table(raw["revenue_ledger_cp"], warehouse, control, RUN_TS, cp=True)
+    models.publish_own_revenue_share_cp(revenue_cp, warehouse, control, RUN_TS)
+    return publish_to_catalog(warehouse, MART_MODELS).drop("table_description")
+
+
+# -- reports over several ledgers or loads ------------------------------------------------
+@job
+def build_annual_fiscal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, spending and balance per year, nominal and in constant prices."""
+    warehouse, _ = _warehouse(spark, "annual-report", data_dir)
+    report = reports.annual_fiscal_report(
+        _staged_revenue(spark, data_dir),
+        _conformed_expenditure(spark, data_dir),
+        stage_balance_op(read_table(spark, data_dir, "balance_ledger")),
+        _rates(spark, data_dir),
     )
+    return warehouse.replace(report, "annual_fiscal_report").orderBy("year")
+
+
+@job
+def reconcile_balance_with_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published balance lines beside the sums of the detailed ledgers."""
+    balance = stage_balance_op(read_table(spark, data_dir, "balance_ledger"))
+    return reports.balance_against_ledgers(balance, _staged_revenue(spark, data_dir), _conformed_expenditure(spark, data_dir))
+
+
+@job
+def own_revenue_share_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each year's own-source revenue share changed from load run to load run."""
+    return reports.own_revenue_share_revisions(_staged_revenue(spark, data_dir, keep=("_loader_id", "_load_run")))
+
+
+@job
+def revenue_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows staged, kept, updated and inserted by each revenue load."""
+    warehouse, control = _warehouse(spark, "revenue-audit", data_dir)
+    return audit_revenue_loads(read_table(spark, data_dir, "revenue_ledger"), warehouse, control)
 
 
+# -- streams ------------------------------------------------------------------------------
 @job
 def stream_revenue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, control = _warehouse(spark, "stream-revenue", data_dir)

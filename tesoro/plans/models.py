@@ -105,14 +105,6 @@ def build_spending_marts(
     return non_earmarked, earmarked
 
 
-def spending_tests(spark: SparkSession, non_earmarked: DataFrame, earmarked: DataFrame) -> DataFrame:
-    return checks.run_data_tests(
-        spark,
-        checks.SPENDING_TESTS,
-        {"non_earmarked_spending": non_earmarked, "earmarked_spending": earmarked},
-    )
-
-
 def growth_tests(spark: SparkSession, growth: DataFrame, rates: DataFrame) -> DataFrame:
     return checks.run_data_tests(
         spark, checks.GROWTH_TESTS, {"real_spending_growth": growth, "inflation_rates": rates}
@@ -135,6 +127,35 @@ def build_real_spending_growth(
     return growth.orderBy("year")
 
 
+def build_tested_growth(
+    non_earmarked: DataFrame,
+    earmarked: DataFrame,
+    rates: DataFrame,
+    warehouse: Warehouse,
+    control: LoadControl,
+    run_ts: datetime,
+    block: bool = True,
+) -> DataFrame:
+    """Run all data tests on the written slices and the growth rows; returns the stored results.
+
+    With ``block``, a failed test of the rates or slices leaves the published
+    growth mart as it was.
+    """
+    growth = warehouse.replace(real_spending_growth(non_earmarked, rates, run_ts), "computed_real_spending_growth")
+    relations = {
+        "inflation_rates": rates,
+        "non_earmarked_spending": non_earmarked,
+        "earmarked_spending": earmarked,
+        "real_spending_growth": growth,
+    }
+    results = warehouse.replace(checks.run_data_tests(warehouse.spark, checks.ALL_TESTS, relations).coalesce(1), "data_test_results")
+    upstream = [test.name for test in checks.RATE_TESTS + checks.SPENDING_TESTS]
+    if not block or results.where(F.col("test_name").isin(upstream) & ~F.col("passed")).isEmpty():
+        _publish(warehouse, growth, "mart_real_spending_growth")
+        control.record([("mart_real_spending_growth", run_ts)], run_ts)
+    return results
+
+
 def build_revenue_table(
     raw: DataFrame, warehouse: Warehouse, control: LoadControl, run_ts: datetime, cp: bool = False
 ) -> DataFrame:

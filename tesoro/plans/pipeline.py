@@ -2,12 +2,11 @@
 
 1. Check the raw ledgers' columns and the rate table (the build stops on a
    failure).
-   Data tests on the spending slices run after they are written; a failure
-   skips the growth mart built from them, and the other chains go on.
 2. Balance chains (regular and CP): staged view, conformed table, quarterly mart.
-3. Expenditure chains: staged views, conformed tables, the two slices, their
-   data tests (a failure blocks the growth mart), then the growth mart and
-   its tests.
+3. Expenditure chains: staged views, conformed tables, the two slices, the
+   growth mart and the data tests. Failed tests are reported with the relation
+   they look at; with ``block_on_failed_tests`` they also keep the growth mart
+   from being published.
 4. Revenue chains: staged views, the run-by-run incremental loads of both
    editions, then the three revenue-share marts from the loaded tables.
 
@@ -16,6 +15,7 @@ Every written model records its run in the load-control table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ from tesoro.plans.replay import replay_revenue_loads
 from tesoro.schemas import INTERMEDIATE_MODELS, LEDGERS, MART_MODELS, STAGED_MODELS
 from tesoro.sources.ledgers import read_table, require_valid_schemas, table_path, validate_raw_ledger_schemas
 from tesoro.sources.rates import read_rate_table
-from tesoro.sources.tables import Warehouse, publish_view
+from tesoro.sources.tables import Warehouse, publish_table, publish_view
 
 _SUMMARY_SCHEMA = StructType(
     [
@@ -40,6 +40,14 @@ _SUMMARY_SCHEMA = StructType(
 )
 
 
+# Marts under the names that the data tests give them.
+TESTED_AS = {
+    "mart_spending_non_earmarked": "non_earmarked_spending",
+    "mart_spending_earmarked": "earmarked_spending",
+    "mart_real_spending_growth": "real_spending_growth",
+}
+
+
 def build_all(
     spark: SparkSession,
     data_dir: str,
@@ -47,6 +55,7 @@ def build_all(
     control: LoadControl,
     run_ts: datetime,
     actor: str,
+    block_on_failed_tests: bool = False,
 ) -> DataFrame:
     """Run the whole build; returns one row per relation with its status and row count."""
     raw = {name: read_table(spark, data_dir, name) for name in LEDGERS}
@@ -58,14 +67,8 @@ def build_all(
 
     models.build_expenditure_table(raw["expenditure_ledger_cp"], warehouse, control, run_ts, cp=True)
     non_earmarked, earmarked = models.build_spending_marts(raw["expenditure_ledger"], warehouse, control, run_ts)
-    slice_results = models.spending_tests(spark, non_earmarked, earmarked)
-    failed = [r.test_name for r in slice_results.filter("NOT passed").collect()]
-    skipped: dict[str, str] = {}
-    if failed:
-        # A failing test on the slices blocks the model built from them.
-        skipped["mart_real_spending_growth"] = "skipped: failed upstream tests " + ", ".join(failed)
-    else:
-        models.build_real_spending_growth(non_earmarked, rates, warehouse, control, run_ts)
+    results = models.build_tested_growth(non_earmarked, earmarked, rates, warehouse, control, run_ts, block_on_failed_tests)
+    failed = [test.test_name for test in results.where("not passed").orderBy("test_name").collect()]
 
     publish_view(stage_revenue(raw["revenue_ledger"]), "stg_revenue_detail")
     publish_view(stage_revenue(raw["revenue_ledger_cp"]), "stg_revenue_detail_cp")
@@ -79,28 +82,22 @@ def build_all(
         rows.append((name, "staged", "view", spark.table(name).count()))
     for tier, names in (("intermediate", INTERMEDIATE_MODELS), ("mart", MART_MODELS)):
         for name in names:
-            if name in skipped:
-                rows.append((name, tier, skipped[name], None))
-            else:
-                rows.append((name, tier, "written", warehouse.current(name).count()))
+            table = warehouse.current(name)
+            own = [test for test in failed if test.startswith(f"{TESTED_AS.get(name)}__")]
+            status = "not published" if table is None else "written"
+            rows.append((name, tier, f"{status}; failed tests: {', '.join(own)}" if own else status, table and table.count()))
     return spark.createDataFrame(rows, _SUMMARY_SCHEMA)
 
 
-_DESCRIPTION_SCHEMA = StructType(
-    [
-        StructField("table_name", StringType(), False),
-        StructField("column_name", StringType(), True),
-        StructField("description", StringType(), True),
-    ]
-)
+CATALOG_SCHEMA = "table_name string, table_description string, column_name string, position int, data_type string, n_rows long, description string"
 
 
-def published_descriptions(warehouse: Warehouse, tables: list[str]) -> DataFrame:
-    """The stored table descriptions and the column comments found in each table's schema."""
-    rows = []
+def publish_to_catalog(warehouse: Warehouse, tables: Sequence[str], database: str = "marts") -> DataFrame:
+    """Register written tables in the catalog; returns what it then says, one row per table and column."""
+    spark, rows = warehouse.spark, []
     for table in tables:
-        described = warehouse.read_description(table) or {}
-        rows.append((table, None, described.get("comment")))
-        for field in warehouse.current(table).schema.fields:
-            rows.append((table, field.name, field.metadata.get("comment")))
-    return warehouse.spark.createDataFrame(rows, _DESCRIPTION_SCHEMA)
+        n_rows = publish_table(warehouse, table, database).count()
+        about = spark.catalog.getTable(f"{database}.{table}").description
+        for position, column in enumerate(spark.catalog.listColumns(f"{database}.{table}"), 1):
+            rows.append((table, about, column.name, position, column.dataType.lower(), n_rows, column.description))
+    return spark.createDataFrame(rows, CATALOG_SCHEMA)

@@ -19,7 +19,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tesoro.operators.incremental import load_revenue_incrementally
+from tesoro.operators.incremental import load_counts, load_revenue_incrementally
 from tesoro.operators.staging import stage_revenue
 from tesoro.plans.control import LoadControl
 from tesoro.schemas import LOADER_COLUMNS
@@ -112,3 +112,28 @@ def refresh_revenue(
     """Replace the target by every row of ``raw``, whatever its date; later loads go on after its last run."""
     last = int(raw.agg(F.max("_load_run")).first()[0])
     return apply_revenue_load(warehouse, control, model, stage_revenue(raw), last, run_time, full_refresh=True)
+
+
+AUDIT_SCHEMA = (
+    "_load_run long, watermark date, n_staged long, n_kept long, n_matched long, n_updated long, n_inserted long, n_target long, status string"
+)
+
+
+def audit_revenue_loads(raw: DataFrame, warehouse: Warehouse, control: LoadControl, model: str = "int_revenue_detail") -> DataFrame:
+    """Apply every load run of ``raw`` to a new target; returns one row of counts for each load.
+
+    A load in which several rows match one target row is reported as failed and
+    changes nothing, and the loads after it do not run.
+    """
+    staged = stage_runs(raw, warehouse, model)
+    rows, n_target = [], 0
+    for run, run_time in load_runs(staged):
+        batch = staged.filter(F.col("_load_run") == F.lit(run)).drop(*LOADER_COLUMNS)
+        counts = load_counts(batch, warehouse.current(model)).first()
+        found = (run, counts.watermark, batch.count(), counts.n_kept, counts.n_matched)
+        if counts.n_conflicts:
+            rows.append((*found, 0, 0, n_target, "failed"))
+            break
+        n_target = apply_revenue_load(warehouse, control, model, batch, run, run_time).count()
+        rows.append((*found, counts.n_updated, counts.n_kept - counts.n_matched, n_target, "loaded"))
+    return warehouse.spark.createDataFrame(rows, AUDIT_SCHEMA)

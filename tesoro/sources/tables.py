@@ -8,8 +8,8 @@ readers take the newest committed version. A job that stops half-way leaves
 the previous version readable. This assumes one writer per table.
 
 Column descriptions travel in the Parquet schema as field metadata
-(``comment``), so they survive without a metastore; when a catalog table name
-is given the table is also registered with its table comment.
+(``comment``), so they survive without a metastore; ``publish_table`` also
+registers a written table with its descriptions in the session catalog.
 """
 
 from __future__ import annotations
@@ -42,31 +42,6 @@ def with_column_comments(df: DataFrame, column_comments: Mapping[str, str] | Non
     return df
 
 
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def publish_table(
-    df: DataFrame,
-    path: str,
-    comment: str | None = None,
-    column_comments: Mapping[str, str] | None = None,
-    table_name: str | None = None,
-) -> DataFrame:
-    """Replace the Parquet folder ``path`` in full with ``df`` and its descriptions.
-
-    If ``table_name`` is given, the folder is registered in the session
-    catalog as an external Parquet table carrying the table comment.
-    """
-    spark = df.sparkSession
-    with_column_comments(df, column_comments).write.mode("overwrite").parquet(path)
-    if table_name:
-        spark.sql(f"DROP TABLE IF EXISTS {table_name}")
-        comment_sql = f" COMMENT {_sql_string(comment)}" if comment else ""
-        spark.sql(f"CREATE TABLE {table_name} USING parquet LOCATION {_sql_string(path)}{comment_sql}")
-    return spark.read.parquet(path)
-
-
 class Warehouse:
     """Versioned Parquet tables under one root folder (local, HDFS or object store)."""
 
@@ -111,13 +86,14 @@ class Warehouse:
 
         A table loaded run by run shows only versions whose load is finished.
         """
+        path = self.current_dir(name)
+        return None if path is None else self.spark.read.parquet(path)
+
+    def current_dir(self, name: str) -> str | None:
+        """The folder of the version that ``current`` reads."""
         applied = self.last_applied(name)
-        if applied:
-            return self.read_version(name, applied[0])
-        versions = self.versions(name)
-        if not versions:
-            return None
-        return self.read_version(name, versions[-1])
+        versions = [applied[0]] if applied else self.versions(name)
+        return self.version_dir(name, versions[-1]) if versions else None
 
     # -- load progress -----------------------------------------------------
     def mark_applied(self, name: str, version: int, run: int) -> None:
@@ -209,3 +185,26 @@ class Warehouse:
         if not committed:
             return None
         return self.spark.read.parquet(*sorted(committed))
+
+
+def publish_table(warehouse: Warehouse, name: str, database: str) -> DataFrame:
+    """Register the current version of a written table, with its descriptions, as ``database.name``.
+
+    The catalog entry points at the written files. Publishing again points it at
+    the newest version; a table of that name that owns its files is left alone
+    and raises an error.
+    """
+    spark, full_name = warehouse.spark, f"{database}.{name}"
+    written = warehouse.current(name)
+    if written is None:
+        raise ValueError(f"table {name} was never written")
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE {database} LOCATION :folder", args={"folder": f"{warehouse.root}/{database}"})
+    if spark.catalog.tableExists(full_name):
+        if spark.catalog.getTable(full_name).tableType != "EXTERNAL":
+            raise ValueError(f"{full_name} exists and holds its own files")
+        spark.sql(f"DROP TABLE {full_name}")
+    comment = (warehouse.read_description(name) or {}).get("comment")
+    path = warehouse.current_dir(name)
+    spark.catalog.createTable(full_name, path=path, source="parquet", schema=written.schema, description=comment)
+    return spark.table(full_name)
