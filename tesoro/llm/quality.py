@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from tesoro.llm import words
 from tesoro.llm.stored import stored
 
-#: Words and runs of punctuation are counted in so many bins.
+#: Words and runs of punctuation are counted in so many bins, and pairs of words in as many others.
 BINS_BITS = 14
+#: The last bin is for any word that follows itself, so that repetition counts whatever the word.
+BINS = (2 << BINS_BITS) + 1
 #: Labelled documents that the models are fitted on, at most about.
 LABELLED_ROWS = 50_000
 #: Counts added to each bin of both models.
@@ -33,12 +35,20 @@ _PUNCTUATION[:33] = False
 
 
 def _bins(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bin of each word and run of punctuation, and the text it belongs to."""
+    """The bin of each word, pair of words and run of punctuation, and the text it belongs to."""
     bins, owners = [], []
     for table in (words.ALPHANUMERIC, _PUNCTUATION):
         hashes, counts = words.hash_words(texts, table)
+        owner = np.repeat(np.arange(len(counts)), counts)
         bins.append((hashes >> np.uint64(64 - BINS_BITS)).astype(np.int64))
-        owners.append(np.repeat(np.arange(len(counts)), counts))
+        owners.append(owner)
+        if table is words.ALPHANUMERIC:
+            # Odd factors make a pair's hash depend on the order of its words.
+            pairs = words.mix(hashes[:-1] * np.uint64(3) + hashes[1:] * np.uint64(5)) >> np.uint64(64 - BINS_BITS)
+            pairs = np.where(hashes[:-1] == hashes[1:], BINS - 1, pairs.astype(np.int64) + (1 << BINS_BITS))
+            inside = owner[:-1] == owner[1:]
+            bins.append(pairs[inside])
+            owners.append(owner[1:][inside])
     return np.concatenate(bins), np.concatenate(owners)
 
 
@@ -55,7 +65,7 @@ def fit_weights(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     chosen = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).distinct())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 1 << BINS_BITS), np.int64)
+        total = np.zeros((2, BINS), np.int64)
         for batch in words.slices(batches, most_bytes=1 << 20):
             bins, owners = _bins(batch.column("text"))
             target = batch.column("quality").to_numpy(zero_copy_only=False)[owners].astype(bool)
@@ -66,7 +76,7 @@ def fit_weights(documents: DataFrame, labels: DataFrame) -> np.ndarray:
 
     rows = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "quality")
     found = rows.mapInArrow(count, "quality long, bin long, n long").groupBy("quality", "bin").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((2, 1 << BINS_BITS))
+    counts = np.zeros((2, BINS))
     counts[found["quality"].to_numpy(), found["bin"].to_numpy()] = found["n"].to_numpy()
     raw, target = counts
     if not raw.sum() or not target.sum():

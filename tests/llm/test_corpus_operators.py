@@ -132,6 +132,16 @@ def test_language_and_quality(spark, docs, empty):
     assert resample(docs, labels.limit(0)).count() == len(TEXTS) and resample(empty, labels).count() == 0
 
 
+def test_quality_rejects_a_repeated_word(spark):
+    from tesoro.llm.quality import resample
+
+    # Made-up texts: good ones use the word "the" often, junk says one word over and over.
+    good = " ".join(f"the word{i}" for i in range(60))
+    rows = [(i, good if i % 2 else f"junk{i} " * 100, "", "", "") for i in range(40)] + [(40, "the " * 100, "", "", "")]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    assert sorted(by_id(resample(spark.createDataFrame(rows, SCHEMA), labels))) == list(range(1, 40, 2))
+
+
 def test_packing(docs, empty):
     from tokenizers import Tokenizer
 
