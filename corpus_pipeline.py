@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tesoro.llm.language import UNDETERMINED, identify_language
+from tesoro.llm.language import in_known_languages
 from tesoro.llm.line_runs import dedup_lines
 from tesoro.llm.packing import TOKENIZER_FILE, pack_documents
 from tesoro.llm.quality import resample
@@ -25,8 +25,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose text is in no language that can be told, such as bare numbers."""
-    return identify_language(docs, docs).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """Drop documents whose text is in none of the corpus's languages, such as bare numbers or random letters."""
+    return in_known_languages(docs, docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -28,6 +28,11 @@ UNDETERMINED = "und"
 FEATURES = 4096
 #: Labelled documents of each language that the machines are fitted on, at most about.
 ROWS_PER_LANGUAGE = 1000
+#: Texts with a lower score are in none of the languages learned. Of texts that nothing was learned from,
+#: 3 in 64101 score less; so do most short texts of random letters or in other languages.
+LEAST_SCORE = 0.48
+
+_LETTER = r"\p{L}"
 
 
 def profiles(texts: pa.Array) -> np.ndarray:
@@ -143,7 +148,11 @@ def identify_language(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
     The language is one that ``learn_from`` has in ``lang``; ``und`` with score 0
     if a text is null or has no letter, or if nothing could be learned.
     """
-    fitted = documents.sparkSession.sparkContext.broadcast(fit_classifier(learn_from))
+    return _identified(documents, fit_classifier(learn_from))
+
+
+def _identified(documents: DataFrame, classifier: Classifier | None) -> DataFrame:
+    fitted = documents.sparkSession.sparkContext.broadcast(classifier)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
@@ -154,7 +163,7 @@ def identify_language(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
                 languages, score = fitted.value.predict(profiles(part.column(0))) if fitted.value else ([UNDETERMINED] * len(part), np.zeros(len(part)))
                 found.append(languages)
                 scores.append(score)
-        lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False)
+        lettered = pc.fill_null(pc.match_substring_regex(texts, _LETTER), False)
         return pa.StructArray.from_arrays(
             [
                 pc.if_else(lettered, pa.array(np.concatenate(found), pa.string()), UNDETERMINED),
@@ -166,6 +175,19 @@ def identify_language(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
     return documents.withColumn("_found", predict("text")).select("*", "_found.*").drop("_found")
 
 
+def in_known_languages(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
+    """The documents whose text is in a language that ``learn_from`` has in ``lang``.
+
+    Texts that are null, have no letter or score less than LEAST_SCORE are left out.
+    If nothing can be learned, all texts with a letter stay.
+    """
+    classifier = fit_classifier(learn_from)
+    if classifier is None:
+        return documents.where(F.col("text").rlike(_LETTER))
+    found = _identified(documents, classifier)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select(documents.columns)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learned from three quarters of them."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -142,6 +142,18 @@ def test_quality_rejects_a_repeated_word(spark):
     assert sorted(by_id(resample(spark.createDataFrame(rows, SCHEMA), labels))) == list(range(1, 40, 2))
 
 
+def test_known_languages(spark, docs, empty):
+    from tesoro.llm.language import in_known_languages
+
+    # Made-up texts: words of three languages, and one that is as much in each of them as in the others.
+    made_up = {"en": "the cat and dog with that from this have", "es": "el perro y la gata con una casa para", "ru": "собака и кошка с домом на что это как"}
+    rows = [(i * 20 + n, " ".join((text.split() * 5)[n : n + 30]), lang, "", "") for i, (lang, text) in enumerate(made_up.items()) for n in range(20)]
+    known = spark.createDataFrame(rows, SCHEMA)
+    strange = spark.createDataFrame([(100, "el the perro and la dog собака и", None, "", ""), (101, "12 34", None, "", ""), (102, None, None, "", "")], SCHEMA)
+    assert sorted(by_id(in_known_languages(known.union(strange), known))) == list(range(60))
+    assert sorted(by_id(in_known_languages(docs, empty))) == [i for i, t in enumerate(TEXTS) if re.search("[^\\W\\d_]", t or "")]
+
+
 def test_packing(docs, empty):
     from tokenizers import Tokenizer
 
