@@ -90,7 +90,8 @@ def _verified(pairs: DataFrame, described: DataFrame, documents: DataFrame, widt
     enough = lambda shared: shared * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
     near = stored(pairs.join(side("a"), "a").join(side("b"), "b").where(enough(most)).select("a", "b", "n_a", "n_b"), "near-pairs")
 
-    bit = lambda column: F.pmod(F.xxhash64(column), F.lit(1 << PICKS_BITS))
+    # From 1, as Spark's first bitmap begins there.
+    bit = lambda column: F.pmod(F.xxhash64(column), F.lit(1 << PICKS_BITS)) + 1
     picked = near.select(F.explode(F.array("a", "b")).alias("doc_id")).select(bit("doc_id").alias("bit"))
     maps = picked.groupBy(F.expr("bitmap_bucket_number(bit)")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit))")).collect()
     picks = np.zeros((1 << PICKS_BITS) + (1 << 16), bool)

@@ -72,6 +72,14 @@ def test_similar_documents(docs, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_near_copies_with_an_id_whose_hash_ends_in_zeros(spark):
+    from tesoro.llm.similarity import similar_documents
+
+    rows = spark.createDataFrame([(25317696, PASSAGE), (7, PASSAGE + " more")], "doc_id long, text string")
+    assert rows.where("pmod(xxhash64(doc_id), 1 << 24) = 0").count() == 1
+    assert {r.component_id for r in similar_documents(rows, 3, 90).collect()} == {7}
+
+
 def test_components_of_a_long_chain(spark):
     from tesoro.llm.components import components
 
