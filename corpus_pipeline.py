@@ -35,10 +35,28 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return cleaned.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which no two rows share: the number of the row's file, and its place there.
+
+    ``docs`` has to be read from Parquet files; every read gives a row the same key.
+    """
+    files = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "file_number long, file_path string")
+    place = docs.select("*", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index"))
+    key = F.shiftleft("file_number", 40) + F.col("row_index")
+    return place.join(F.broadcast(numbers), "file_path").select(*docs.columns, key.alias("row_key"))
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = similar_documents(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep one row of each group of near copies: the one with the smallest ``doc_id``.
+
+    Rows are told apart by where they are stored, so ``doc_id`` may be null or repeated.
+    """
+    rows = _numbered(docs)
+    groups = similar_documents(rows.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
