@@ -24,6 +24,10 @@ from tesoro.llm.stored import stored
 #: Shorter repeated runs, such as headings and notices, are left alone.
 MIN_WORDS = 50
 
+#: Scripts that don't put white space between words; each of their characters counts as a word.
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
+_WORD = rf"[^\s\x{{85}}\p{{Z}}{_UNSPACED}]++|[{_UNSPACED}]\p{{M}}*+"
+
 
 def _ranked(rows: DataFrame, *keys: str) -> DataFrame:
     """Replace ``keys`` with a rank in their order, and drop rows whose keys occur once.
@@ -63,9 +67,8 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
 
     The first copy by ``doc_id`` and position stays.
     """
-    words = F.length("value") - F.length(F.replace("value", F.lit(" "))) + F.when(F.trim("value") == "", -F.length("value")).otherwise(1)
     lines = documents.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("line", "value")).select(
-        "doc_id", "line", words.cast("long").alias("words"), F.xxhash64("value").alias("id")
+        "doc_id", "line", F.regexp_count("value", F.lit(_WORD)).cast("long").alias("words"), F.xxhash64("value").alias("id")
     )
     ranks = stored(_ranked(lines, "id"), "line-ranks")
     runs = stored(_shortest_runs(ranks, min_words), "runs")
@@ -110,7 +113,8 @@ def dedup_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     All rows and columns stay; ``lines_removed`` is added. A text all of whose
     lines are copies becomes empty. Null texts stay null. Words are what stands
-    between spaces. ``doc_id`` has to be unique; rows without it, or that repeat
+    between white space, or single characters in scripts such as Chinese, Japanese
+    and Thai that don't separate words. ``doc_id`` has to be unique; rows without it, or that repeat
     a row in full, keep their text.
     """
     kept = F.array_except(F.sequence(F.lit(0), F.size(_lines(F.col("text"))) - 1), F.col("lines"))

@@ -109,6 +109,18 @@ def test_line_dedup(docs, empty):
     assert dedup_lines(empty).count() == 0
 
 
+def test_line_dedup_counts_words_of_any_script(spark):
+    from tesoro.llm.line_runs import dedup_lines
+
+    # Made-up passages of 60 words or characters, and short lines that may repeat.
+    long = [PASSAGE.replace(" ", "\t"), PASSAGE.replace(" ", "　"), "春夏秋冬東西" * 10, "กขคงจฉ" * 10]
+    short = ["one  two" + " " * 80, "春夏秋冬"]
+    rows = [(2 * i + n, text) for i, text in enumerate(long + short) for n in range(2)]
+    got = by_id(dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[2 * i + 1].text for i in range(6)] == [""] * 4 + short
+    assert all(got[2 * i].lines_removed == 0 for i in range(6))
+
+
 def test_top_products(spark):
     from tesoro.llm.nearest import top_products
 
