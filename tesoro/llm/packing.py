@@ -112,7 +112,22 @@ class Packer:
                     offset, room = 0, 1 << max(left.bit_length() - 1, 0)
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_TOKENS, segments: int = SEGMENTS) -> DataFrame:
+def _loss_flags(encoding: tiktoken.Encoding, text: str, ids: list[int], spans: list[dict]) -> np.ndarray:
+    """Which tokens reach into one of the spans; the id that ends the document goes with the last token."""
+    ends = np.cumsum([len(b) for b in encoding.decode_tokens_bytes(ids)], dtype=np.int64)
+    starts = np.concatenate([[0], ends])[:-1]
+    flags = np.zeros(len(ids) + 1, bool)
+    for span in spans:
+        first, last = (len(text[: span[side]].encode()) for side in ("start", "end"))
+        if first < last:
+            flags[:-1] |= (ends > first) & (starts < last)
+    flags[-1] = flags[:-1][-1:].any()
+    return flags
+
+
+def pack_documents(
+    documents: DataFrame, tokenizer_file: str, tokens: int = SEQUENCE_TOKENS, segments: int = SEGMENTS, loss_tokens: int | None = None, loss: str | None = None
+) -> DataFrame:
     """Tokenise all documents and pack them into sequences of at most ``tokens`` tokens.
 
     Every document ends with END_ID; a null or empty text has that id alone. One
@@ -120,6 +135,11 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, tokens: int = SEQU
     (little-endian unsigned 32-bit), ``doc_tokens``, and its place: sequence and
     ``offset``. Every id is in exactly one piece. Each task packs what it reads,
     without a shuffle; its last, unfilled sequence is split at powers of two.
+
+    No sequence has more than ``loss_tokens`` tokens that bear loss. The column
+    named by ``loss`` marks them: an array of structs ``start``, ``end``, the
+    spans of characters in ``text`` that bear loss (``end`` is not included).
+    Without the column, or where it is null, all tokens do.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         settings = documents.sparkSession.sparkContext.broadcast(file.read())
@@ -144,19 +164,22 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, tokens: int = SEQU
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(settings.value)
-        packer = Packer(tokens, segments, first=TaskContext.get().partitionId() << 33)
+        packer = Packer(tokens, segments, loss_tokens, first=TaskContext.get().partitionId() << 33)
         for batch in words.slices(batches, most_bytes=1 << 20):
             pieces = []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], "<u4")
-                pieces += packer.add((doc_id, len(ids)), ids)
+            for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
+                found = encoding.encode(text or "", allowed_special="all")
+                flags = None if spans is None else _loss_flags(encoding, text or "", found, spans)
+                ids = np.array([*found, END_ID], "<u4")
+                pieces += packer.add((doc_id, len(ids)), ids, flags)
             if pieces:
                 yield rows(pieces)
         if pieces := list(packer.fill()):
             yield rows(pieces)
 
     schema = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, schema)
+    spans = (F.col(loss) if loss else F.lit(None)).cast("array<struct<start: int, end: int>>").alias("spans")
+    return documents.select(F.col("doc_id").cast("long"), "text", spans).mapInArrow(pack, schema)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,6 +192,25 @@ def test_packing(docs, empty):
     assert pack_documents(empty, path).count() == 0
 
 
+def test_packing_limits_tokens_that_bear_loss(spark):
+    from tokenizers import Tokenizer
+
+    from tesoro.llm.packing import TOKENIZER_FILE, pack_documents
+
+    # Made-up questions and answers; only the answers bear loss.
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    asked, answered = " é why" * 30, " because" * 20
+    rows = [(i, asked + answered, [(len(asked), len(asked + answered))]) for i in range(40)]
+    turns = spark.createDataFrame(rows, "doc_id long, text string, answers array<struct<start: int, end: int>>").coalesce(1)
+    pieces = pack_documents(turns, path, loss_tokens=100, loss="answers").collect()
+    bearing = {*Tokenizer.from_file(path).encode(" because", add_special_tokens=False).ids, 1}
+    counts = {}
+    for p in pieces:
+        counts[p.sequence_id] = counts.get(p.sequence_id, 0) + sum(i in bearing for i in np.frombuffer(p.ids, "<u4").tolist())
+    assert 50 < max(counts.values()) <= 100
+    assert sum(p.length for p in pieces) == sum({p.doc_id: p.doc_tokens for p in pieces}.values())
+
+
 def test_packing_limits():
     from tesoro.llm.packing import Packer
 
