@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tesoro.llm import words
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 32
+FRACTION = 1 / 4
 LEAST = 64
 _TOP = 2**64 - 1
 
@@ -50,6 +50,10 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of the smaller text's shingles that the other has too, 0 to 1.
 
     Two texts without words are alike (1); one without words is like no other (0).
+    Of a short text beside a long one, only hashes below FRACTION count, and with
+    none the result is 0. A text wholly within one of 5000 shingles more got 0 in 7 %
+    of trials if it had 10 shingles, and in none of 2000 with 30. With half of it
+    there, the mean error was 0.27 for 10 shingles, 0.14 for 30 and 0.07 for 100.
     """
     limit = min(a[0], b[0])
     x = a[1 : np.searchsorted(a[1:], limit, "right") + 1]

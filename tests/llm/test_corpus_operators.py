@@ -45,6 +45,14 @@ def test_fingerprints(docs, empty):
     assert containment(part, all_words) > 0.9 and containment(merge(part, all_words), all_words) == 1
 
 
+def test_fingerprints_of_short_texts_within_a_long_one():
+    from tesoro.llm.fingerprints import containment, sketches
+
+    short = [" ".join(f"word{i}" for i in range(at, at + 40)) for at in range(0, 4000, 40)]
+    *parts, whole = sketches([*short, " ".join(short)])
+    assert all(containment(part, whole) == 1 for part in parts)
+
+
 def test_licenses(docs, empty):
     from tesoro.llm.licenses import scan_licenses
 
