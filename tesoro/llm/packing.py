@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,8 +36,12 @@ POOL = 512
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space of the pattern, in runs so long that the pattern's look-ahead can run out of memory.
+_LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
+
 @functools.lru_cache(maxsize=1)
-def _encoding(settings: str) -> tiktoken.Encoding:
+def byte_level_encoding(settings: str) -> tiktoken.Encoding:
     """The encoder of a byte-level tokenizer file's content."""
     content = json.loads(settings)
     special = {t["content"]: t["id"] for t in content["added_tokens"]}
@@ -45,6 +50,22 @@ def _encoding(settings: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str, special: bool = False) -> list[int]:
+    """The ids of a text of any kind; with ``special``, strings of special tokens in it become these.
+
+    The pattern takes a run of white space as one part, but for its last character
+    where text follows. Very long runs are cut out here by the same rule.
+    """
+    allowed, ids, at = "all" if special else set(), [], 0
+    for run in _LONG_SPACE.finditer(text) if len(text) >= 100000 else ():
+        apart = special and text.startswith(tuple(encoding.special_tokens_set), run.end())
+        end = run.end() - (run.end() < len(text) and not apart)
+        ids += encoding.encode(text[at : run.start()], allowed_special=allowed, disallowed_special=())
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special=allowed, disallowed_special=())
+
+
 class Packer:
     """Fills sequences from a pool of documents.
 
@@ -163,12 +184,12 @@ def pack_documents(
         )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(settings.value)
+        encoding = byte_level_encoding(settings.value)
         packer = Packer(tokens, segments, loss_tokens, first=TaskContext.get().partitionId() << 33)
         for batch in words.slices(batches, most_bytes=1 << 20):
             pieces = []
             for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-                found = encoding.encode(text or "", allowed_special="all")
+                found = encode_text(encoding, text or "", special=True)
                 flags = None if spans is None else _loss_flags(encoding, text or "", found, spans)
                 ids = np.array([*found, END_ID], "<u4")
                 pieces += packer.add((doc_id, len(ids)), ids, flags)
