@@ -30,7 +30,7 @@ PIECE_FILE = "piece_bpe_32k.model"
 #: Token ends that each piece of a merge has.
 PIECE_ENDS = 1 << 16
 #: Text that is aligned, and whose overlapping pairs are listed, at once.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 3 << 20
 
 
 def diagonal_cuts(a: np.ndarray, b: np.ndarray, work: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,12 +93,15 @@ class Tokenizers:
 
         Texts that are empty, or that a tokenizer changes, have none.
         """
-        found = [[encode_text(self.byte_level, f" {t}") if t else [] for t in texts], self.pieces.encode(texts, num_threads=1)]
+        found = [
+            [np.array(encode_text(self.byte_level, f" {t}") if t else [], np.int32) for t in texts],
+            [np.array(self.pieces.encode(t), np.int32) for t in texts],
+        ]
         whole = np.ones(len(texts), bool)
         sides = []
         for tokens, ids in zip(self.tokens, found):
             counts = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.concatenate([np.array(i, np.int32) for i in ids]) if len(ids) else np.zeros(0, np.int32)
+            flat = np.concatenate(ids) if len(ids) else np.zeros(0, np.int32)
             joined, where = _joined(tokens, flat, counts)
             for at, text in enumerate(texts):
                 whole[at] &= bool(text) and joined[where[at] : where[at + 1]] == f" {text}".encode()
