@@ -27,8 +27,11 @@ def _utc_text(ts, session_zone: str, fmt: str):
 
 
 def runs_frame(spark: SparkSession, runs: Sequence[tuple[str, datetime]]) -> DataFrame:
-    """A DataFrame of ``(model_name, start_time)`` runs."""
-    return spark.createDataFrame(list(runs), RUNS_SCHEMA)
+    """A DataFrame of ``(model_name, start_time)`` runs, made of literals, so it takes no Python worker."""
+    if not runs:
+        return spark.createDataFrame([], RUNS_SCHEMA)
+    rows = [F.struct(F.lit(model).alias("model_name"), F.lit(start).cast("timestamp").alias("start_time")) for model, start in runs]
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def record_loads(control: DataFrame, runs: DataFrame, now: datetime) -> DataFrame:

@@ -2,8 +2,10 @@
 
 These are pure functions from DataFrames to DataFrames; writing the result
 and recording the load are the caller's job (see ``tesoro.plans.replay``).
-Plain Parquet has no ``MERGE``, so an upsert produces the whole new target,
-which is written as a new table version.
+Plain Parquet has no ``MERGE``, so an upsert produces the whole new target. A table
+that is loaded again and again is better kept as the rows that each load
+accepted: ``accepted_rows`` gives what a load adds, and ``rows_after_loads``
+what the table then holds, which is what upserting load by load would give.
 """
 
 from __future__ import annotations
@@ -186,3 +188,68 @@ def load_revenue_incrementally(
     kept = stamp_audit(rows_after_watermark(staged, target, date_col, floor), run_ts, ts_col)
     widened = append_new_columns(target, kept)
     return upsert_by_key(widened, kept, [key], preserve=[ts_col])
+
+
+# Columns that accepted rows carry beside their own: the load's number, whether the row
+# replaces rows of earlier loads with its key, and the columns that the load brought.
+LOAD_COLUMNS = ("_load", "_replaces", "_brought")
+
+
+def first_rows(batch: DataFrame, load: int, run_ts, ts_col: str = "create_dttm") -> DataFrame:
+    """What a table's first or full load adds: all rows of ``batch``."""
+    from tesoro.operators.staging import stamp_audit
+
+    brought = F.array(*map(F.lit, batch.columns))
+    return stamp_audit(batch, run_ts, ts_col).withColumns({"_load": F.lit(load), "_replaces": F.lit(False), "_brought": brought})
+
+
+def accepted_rows(
+    accepted: DataFrame,
+    batch: DataFrame,
+    latest: date | None,
+    load: int,
+    run_ts,
+    key: str = "surrogate_key",
+    date_col: str = "fecha",
+    ts_col: str = "create_dttm",
+    floor: date = WATERMARK_FLOOR,
+) -> DataFrame:
+    """What one more load adds to the rows accepted so far.
+
+    Rows dated after ``latest``, the latest date accepted so far, are kept. Those whose
+    key an earlier load has are marked as replacing. If several of them have the same
+    such key, computing the result fails, so nothing is written.
+
+    Of the rows accepted so far only the keys are read, and only the batch's keys are
+    looked up among them.
+    """
+    kept = first_rows(batch.filter(F.col(date_col) > F.lit(latest or floor)), load, run_ts, ts_col)
+    per_key = kept.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
+    held = accepted.where(~F.col("_replaces")).select(key).join(per_key, key).distinct()
+    conflict = F.raise_error(F.concat(F.lit(f"{UpsertConflict.__name__}: several batch rows match the target row with key "), F.col(key)))
+    return (
+        kept.join(held, key, "left")
+        .where(F.when(F.coalesce("_rows", F.lit(1)) == 1, True).otherwise(conflict.cast("boolean")))
+        .withColumn("_replaces", F.col("_rows").isNotNull())
+        .select(*kept.columns)
+    )
+
+
+def rows_after_loads(accepted: DataFrame, key: str = "surrogate_key", ts_col: str = "create_dttm", changed: bool = True) -> DataFrame:
+    """The rows that a table holds after all its loads.
+
+    Each row stays as often as the first load with its key had it, with its load time
+    from there; every column has the value of the last load that brought the column
+    for this key. ``changed`` False says that no row replaces another.
+    """
+    columns = [c for c in accepted.columns if c not in LOAD_COLUMNS]
+    if not changed:
+        return accepted.select(*columns)
+    values = [c for c in columns if c not in (key, ts_col)]
+    first = accepted.where(~F.col("_replaces")).select(*columns)
+    when_brought = lambda c: F.when(F.array_contains("_brought", F.lit(c)), F.col("_load"))
+    last = accepted.where("_replaces").groupBy(key).agg(*[F.max_by(F.struct(c), when_brought(c)).alias(f"_last_{c}") for c in values])
+    replaced = first.where(F.col(key).isNotNull()).join(last, key, "left")
+    present = {c: F.when(F.col(f"_last_{c}").isNotNull(), F.col(f"_last_{c}.{c}")).otherwise(F.col(c)).alias(c) for c in values}
+    # Rows without a key match nothing and take part in no join.
+    return replaced.select(*[present.get(c, F.col(c)) for c in columns]).unionByName(first.where(F.col(key).isNull()))

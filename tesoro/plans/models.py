@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tesoro.operators import checks
 from tesoro.operators.aggregates import quarterly_balance
-from tesoro.operators.incremental import load_revenue_incrementally
 from tesoro.operators.indicators import (
     own_revenue_share,
     own_revenue_share_annual_cp,
@@ -32,6 +31,7 @@ from tesoro.operators.staging import (
 )
 from tesoro.plans.control import LoadControl
 from tesoro.plans.descriptions import DESCRIPTIONS
+from tesoro.plans.replay import refresh_revenue
 from tesoro.sources.tables import Warehouse, publish_view
 
 
@@ -161,10 +161,8 @@ def build_revenue_table(
 ) -> DataFrame:
     """Full refresh of an intermediate revenue table from every raw row."""
     suffix = "_cp" if cp else ""
-    staged = publish_view(stage_revenue(raw), f"stg_revenue_detail{suffix}")
-    loaded = _publish(warehouse, load_revenue_incrementally(staged, None, run_ts), f"int_revenue_detail{suffix}")
-    control.record([(f"int_revenue_detail{suffix}", run_ts)], run_ts)
-    return loaded
+    publish_view(stage_revenue(raw), f"stg_revenue_detail{suffix}")
+    return refresh_revenue(raw, warehouse, control, run_ts, f"int_revenue_detail{suffix}")
 
 
 def publish_own_revenue_share(

@@ -7,6 +7,10 @@ reads, so every table write goes to a fresh version folder
 readers take the newest committed version. A job that stops half-way leaves
 the previous version readable. This assumes one writer per table.
 
+A table that grows by loads keeps one folder of accepted rows for each load
+since its last full one; its present rows are derived from them on reading, so
+a load writes only what it brings.
+
 Column descriptions travel in the Parquet schema as field metadata
 (``comment``), so they survive without a metastore; ``publish_table`` also
 registers a written table with its descriptions in the session catalog.
@@ -19,6 +23,9 @@ import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tesoro.operators.incremental import rows_after_loads
 
 _VERSION_DIR = re.compile(r"^v(\d+)$")
 
@@ -82,39 +89,63 @@ class Warehouse:
         return self.spark.read.parquet(self.version_dir(name, version))
 
     def current(self, name: str) -> DataFrame | None:
-        """The newest committed version of a table, or None if it was never written.
+        """The present rows of a table, or None if it was never written.
 
-        A table loaded run by run shows only versions whose load is finished.
+        A table kept as loads shows what its finished loads make of it.
         """
+        if loads := self.loads(name):
+            rows = self.read_loads(name)
+            return rows_after_loads(rows, changed=len(loads) > 1)
         path = self.current_dir(name)
         return None if path is None else self.spark.read.parquet(path)
 
     def current_dir(self, name: str) -> str | None:
-        """The folder of the version that ``current`` reads."""
-        applied = self.last_applied(name)
-        versions = [applied[0]] if applied else self.versions(name)
+        """The folder of the newest version."""
+        versions = self.versions(name)
         return self.version_dir(name, versions[-1]) if versions else None
 
-    # -- load progress -----------------------------------------------------
-    def mark_applied(self, name: str, version: int, run: int) -> None:
-        """Store with a version the last load run in it; this finishes the load."""
-        stream = self._fs.create(self._Path(f"{self.version_dir(name, version)}/_applied_run"), True)
-        try:
-            stream.writeLong(run)
-        finally:
-            stream.close()
+    # -- loads -------------------------------------------------------------
+    def finish_load(self, name: str, version: int, run: int, full: bool, run_sizes: Mapping[int, int]) -> None:
+        """Make a written load part of the table.
+
+        ``full`` loads replace everything before them. ``run_sizes`` says how many raw
+        rows each load run had that the table now includes.
+        """
+        facts = {"run": run, "full": full, "run_sizes": {str(r): n for r, n in run_sizes.items()}}
+        self.write_text(f"{self.version_dir(name, version)}/_load.json", json.dumps(facts))
 
-    def last_applied(self, name: str) -> tuple[int, int] | None:
-        """The newest version whose load is finished, and the last load run in it."""
+    def loads(self, name: str) -> list[dict]:
+        """The finished loads that make up a table, oldest first, with what ``finish_load`` stored."""
+        found = []
         for version in reversed(self.versions(name)):
-            path = self._Path(f"{self.version_dir(name, version)}/_applied_run")
-            if self._fs.exists(path):
-                stream = self._fs.open(path)
-                try:
-                    return version, stream.readLong()
-                finally:
-                    stream.close()
-        return None
+            text = self.read_text(f"{self.version_dir(name, version)}/_load.json")
+            if text is None:
+                continue
+            facts = json.loads(text)
+            facts["run_sizes"] = {int(r): n for r, n in facts["run_sizes"].items()}
+            found.append({"version": version, **facts})
+            if facts["full"]:
+                break
+        return found[::-1]
+
+    def read_loads(self, name: str) -> DataFrame:
+        """The accepted rows of all loads; columns that came later are null in earlier loads."""
+        return self.spark.read.option("mergeSchema", True).parquet(*self._load_dirs(name))
+
+    def _load_dirs(self, name: str) -> list[str]:
+        return [self.version_dir(name, load["version"]) for load in self.loads(name)]
+
+    def latest(self, name: str, column: str):
+        """The largest value of a column over all loads, taken from the files' statistics."""
+        settings = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+        before = {key: self.spark.conf.get(key) for key in settings}
+        try:
+            for key, value in settings.items():
+                self.spark.conf.set(key, value)
+            return self.spark.read.parquet(*self._load_dirs(name)).agg(F.max(column)).first()[0]
+        finally:
+            for key, value in before.items():
+                self.spark.conf.set(key, value)
 
     # -- writes ----------------------------------------------------------
     def write_version(
@@ -147,23 +178,31 @@ class Warehouse:
     def write_description(self, name: str, comment: str, column_comments: Mapping[str, str] | None) -> None:
         """Store the table description beside the table as a small JSON file."""
         text = json.dumps({"table": name, "comment": comment, "columns": dict(column_comments or {})})
-        stream = self._fs.create(self._Path(f"{self.table_dir(name)}/_description.json"), True)
+        self.write_text(f"{self.table_dir(name)}/_description.json", text)
+
+    def read_description(self, name: str) -> dict | None:
+        text = self.read_text(f"{self.table_dir(name)}/_description.json")
+        return None if text is None else json.loads(text)
+
+    # -- small files -----------------------------------------------------
+    def write_text(self, path: str, text: str) -> int:
+        """Write a small file; returns its modification time in milliseconds."""
+        stream = self._fs.create(self._Path(path), True)
         try:
             stream.write(bytearray(text.encode("utf-8")))
         finally:
             stream.close()
+        return self._fs.getFileStatus(self._Path(path)).getModificationTime()
 
-    def read_description(self, name: str) -> dict | None:
-        path = self._Path(f"{self.table_dir(name)}/_description.json")
-        if not self._fs.exists(path):
+    def read_text(self, path: str) -> str | None:
+        """The content of a small file, or None if there is none."""
+        if not self._fs.exists(self._Path(path)):
             return None
-        stream = self._fs.open(path)
+        stream = self._fs.open(self._Path(path))
         try:
-            jvm = self.spark.sparkContext._jvm
-            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return json.loads(text)
 
     # -- appends (streaming sinks) --------------------------------------
     def append_dir(self, name: str) -> str:
@@ -198,6 +237,8 @@ def publish_table(warehouse: Warehouse, name: str, database: str) -> DataFrame:
     written = warehouse.current(name)
     if written is None:
         raise ValueError(f"table {name} was never written")
+    if warehouse.loads(name):
+        raise ValueError(f"table {name} is kept as loads; publish a table written from it")
     if not spark.catalog.databaseExists(database):
         spark.sql(f"CREATE DATABASE {database} LOCATION :folder", args={"folder": f"{warehouse.root}/{database}"})
     if spark.catalog.tableExists(full_name):
