@@ -13,6 +13,7 @@ import functools
 from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -653,6 +654,39 @@ def stream_revenue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def stream_revenue_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the revenue stream twice, restart it each time, and compare it with an uninterrupted one.
+
+    It stops once between two micro-batches, before run 8, and once within a
+    micro-batch: run 10 is in the target, but the checkpoint doesn't say so yet.
+    """
+    path = table_path(data_dir, "revenue_ledger")
+
+    def ingest_into(place: tuple[Warehouse, LoadControl], hook=None) -> DataFrame:
+        return ingest.stream_revenue_ingest(spark, path, *place, f"{place[0].root}/_checkpoint", hook=hook)
+
+    def stop_at(*stop: int | str) -> Callable[[int, str], None]:
+        def hook(*at: int | str) -> None:
+            if at == stop:
+                raise LoadStopped(f"stream stopped at run {stop[0]}")
+
+        return hook
+
+    stopped = _warehouse(spark, "stream-restarted", data_dir)
+    for stop in ((8, "start"), (10, "recorded")):
+        try:
+            ingest_into(stopped, stop_at(*stop))
+        except StreamingQueryException as error:
+            if LoadStopped.__name__ not in str(error):
+                raise
+    result = ingest_into(stopped)
+    whole = ingest_into(_warehouse(spark, "stream-whole", data_dir))
+    if not (result.exceptAll(whole).isEmpty() and whole.exceptAll(result).isEmpty()):
+        raise AssertionError("the restarted stream left another table than the uninterrupted one")
+    return result
+
+
 @job
 def stream_quarterly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, _ = _warehouse(spark, "stream-balance", data_dir)

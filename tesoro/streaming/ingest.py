@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import time
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesoro.operators.slices import section_group
-from tesoro.operators.staging import conform_expenditure, stage_expenditure, stage_revenue
+from tesoro.operators.staging import conform_expenditure, stage_expenditure
 from tesoro.plans.control import LoadControl
-from tesoro.plans.replay import apply_revenue_load, load_runs
-from tesoro.schemas import BALANCE_COLUMNS, EXPENDITURE_COLUMNS, LOADER_COLUMNS
+from tesoro.plans.replay import PhaseHook, apply_revenue_load, rows_of_run, runs_to_load, stage_runs
+from tesoro.schemas import BALANCE_COLUMNS, EXPENDITURE_COLUMNS
 from tesoro.sources.tables import Warehouse
 
 
@@ -38,6 +41,24 @@ def _run_to_completion(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def announce_runs(warehouse: Warehouse, model: str, runs: Sequence[tuple[int, datetime, int]]) -> str:
+    """Write a small file for each landed run that has none yet; returns their folder.
+
+    Files appear in ascending order of their runs and with ascending times, which is
+    the order in which a file stream reads them.
+    """
+    folder, last = f"{warehouse.table_dir(model)}/_landed_runs", 0
+    for run, run_time, n_rows in runs:
+        path = f"{folder}/run_{run:012d}.json"
+        if warehouse.read_text(path) is not None:
+            continue
+        text = json.dumps({"run": run, "run_time": run_time.isoformat(), "n_rows": n_rows})
+        while (written := warehouse.write_text(path, text)) <= last:
+            time.sleep(0.001)
+        last = written
+    return folder
+
+
 def stream_revenue_ingest(
     spark: SparkSession,
     path: str,
@@ -45,28 +66,32 @@ def stream_revenue_ingest(
     control: LoadControl,
     checkpoint: str,
     model: str = "int_revenue_detail",
+    hook: PhaseHook | None = None,
 ) -> DataFrame:
     """Ingest revenue as a stream of load runs, upserting each run into the target.
 
-    Within a micro-batch the runs are applied in ascending order, each exactly
-    as one incremental load (watermark, upsert by key, load time ``T_k``), and
-    each is written as the next table version and then recorded. A run that is
-    already recorded is skipped, so replaying a micro-batch after a failure
-    applies no run twice. The loader lands each run whole, so no run is split
-    between micro-batches.
+    A run may be any number of files, so the stream follows the runs' announcements,
+    one in each micro-batch and in ascending order. Each run is applied exactly as one
+    incremental load (watermark, upsert by key, load time ``T_k``) and recorded. If the
+    stream stops after a run was applied but before its checkpoint says so, the restarted
+    stream gets the same micro-batch again and leaves that run alone. ``hook`` is called
+    at each phase of a load; raising from it stops the stream there.
     """
-    staged = stage_revenue(read_ledger_stream(spark, path), keep=("_load_run", "_extracted_at"))
+    raw = spark.read.parquet(path)
+    due = runs_to_load(raw, warehouse, model)
+    staged = stage_runs(raw, warehouse, model, after=due[0][0] - 1) if due else None
+    folder = announce_runs(warehouse, model, due)
+    announced = spark.readStream.schema("run long, run_time string, n_rows long").option("maxFilesPerTrigger", 1).json(folder)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        applied = warehouse.last_applied(model)
-        for run, run_time in load_runs(batch):
-            if applied and run <= applied[1]:
-                continue
-            rows = batch.filter(F.col("_load_run") == F.lit(run)).drop(*LOADER_COLUMNS)
-            apply_revenue_load(warehouse, control, model, rows, run, run_time)
-
-    _run_to_completion(staged.writeStream.foreachBatch(apply), checkpoint)
-    if not warehouse.last_applied(model):
+        loads = warehouse.loads(model)
+        for run, run_time, n_rows in batch.orderBy("run").collect():
+            if not loads or run > loads[-1]["run"]:
+                apply_revenue_load(warehouse, control, model, rows_of_run(staged, run), run, datetime.fromisoformat(run_time), {run: n_rows}, hook)
+
+    if due or warehouse.loads(model):
+        _run_to_completion(announced.writeStream.foreachBatch(apply), checkpoint)
+    if not warehouse.loads(model):
         raise ValueError("no load run was ingested")
     return warehouse.current(model)
 

@@ -57,3 +57,30 @@ def test_revenue_stream_equals_replay(spark, small_dir):
     )
     assert _multiset(streamed) == _multiset(replayed)
     assert _multiset(restarted) == _multiset(replayed)
+
+
+def test_revenue_stream_applies_one_run_in_each_batch_and_restarts(spark, small_dir):
+    restarted = jobs.stream_revenue_ingest_restart(spark, small_dir)  # raises if the tables differ
+    assert _multiset(restarted) == _multiset(jobs.load_revenue_incremental(spark, small_dir))
+
+
+def test_stream_micro_batches_hold_one_run_each(spark, small_dir, monkeypatch):
+    seen = []
+    real = ingest.apply_revenue_load
+
+    def spy(warehouse, control, model, batch, run, *rest):
+        seen.append(run)
+        if len(seen) == 3:
+            raise RuntimeError("made-up stop")
+        real(warehouse, control, model, batch, run, *rest)
+
+    monkeypatch.setattr(ingest, "apply_revenue_load", spy)
+    warehouse = Warehouse(spark, fresh_work_dir(spark, "test-stream-batches"))
+    checkpoint = f"{warehouse.root}/_checkpoint"
+    try:
+        ingest.stream_revenue_ingest(spark, table_path(small_dir, "revenue_ledger"), warehouse, LoadControl(warehouse), checkpoint)
+    except Exception as error:
+        assert "made-up stop" in str(error)
+    runs = [load["run"] for load in warehouse.loads("int_revenue_detail")]
+    assert seen == [1, 2, 3] and runs == [1, 2]
+    assert len(warehouse._fs.listStatus(warehouse._Path(f"{checkpoint}/commits"))) == 2
