@@ -42,6 +42,7 @@ from tesoro.plans.pipeline import build_all, publish_to_catalog
 from tesoro.plans.replay import audit_revenue_loads, load_runs, refresh_revenue, replay_revenue_loads
 from tesoro.schemas import AUDITED_MODELS, LEDGERS, MART_MODELS, REVENUE_AMOUNT_COLUMNS, REVENUE_TEXT_COLUMNS
 from tesoro.session import apply_settings, fresh_work_dir
+from tesoro.sources import catalog
 from tesoro.sources.ledgers import read_table, table_path, validate_raw_ledger_schemas as validate_op
 from tesoro.sources.rates import read_rate_table
 from tesoro.sources.tables import Warehouse
@@ -595,6 +596,36 @@ def publish_model_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_to_catalog(warehouse, tables).select("table_name", "table_description", "column_name", "description")
 
 
+def _other_session(spark: SparkSession) -> SparkSession:
+    """A session of its own that shares the catalog."""
+    other = spark.newSession()
+    apply_settings(other)
+    return other
+
+
+def _written(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
+    """Write another session's result and read it in ``spark``."""
+    path = fresh_work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+@job
+def publish_cleaning_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cleaning rules as SQL functions; what another session gets from them for each revenue text."""
+    catalog.publish_functions(spark)
+    other = _other_session(spark)
+    texts = catalog.cleaned_texts(other, _ledgers(other, data_dir, ("revenue_ledger", "revenue_ledger_cp")))
+    return _written(texts, spark, "cleaned-texts")
+
+
+@job
+def publish_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the staged ledgers as lasting views; what another session reads from them."""
+    catalog.publish_staging_views(spark, {name: table_path(data_dir, name) for name in LEDGERS})
+    return _written(catalog.describe_views(_other_session(spark)), spark, "staged-views")
+
+
 @job
 def publish_marts_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all eight marts from every raw row and publish them in the catalog database ``marts``."""
