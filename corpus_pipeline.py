@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from tesoro.llm.language import in_known_languages
 from tesoro.llm.line_runs import dedup_lines
 from tesoro.llm.packing import TOKENIZER_FILE, pack_documents
-from tesoro.llm.quality import resample
+from tesoro.llm.quality import target_like
 from tesoro.llm.similarity import similar_documents
-from tesoro.llm.stored import stored
+from tesoro.llm.stored import numbered, stored
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return resample(docs, spark.read.parquet(f"{data_dir}/labels.parquet")).select(docs.columns)
+    return target_like(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,20 +31,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Delete line runs that repeat earlier ones, and documents of which nothing is left."""
-    cleaned = dedup_lines(docs).where("lines_removed = 0 or trim(text) != ''")
-    return cleaned.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, which no two rows share: the number of the row's file, and its place there.
-
-    ``docs`` has to be read from Parquet files; every read gives a row the same key.
-    """
-    files = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
-    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "file_number long, file_path string")
-    place = docs.select("*", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.row_index").alias("row_index"))
-    key = F.shiftleft("file_number", 40) + F.col("row_index")
-    return place.join(F.broadcast(numbers), "file_path").select(*docs.columns, key.alias("row_key"))
+    cleaned = dedup_lines(docs, removed="_removed").where("_removed = 0 or trim(text) != ''")
+    return cleaned.withColumn("n_chars", F.when(F.col("_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,11 +40,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Rows are told apart by where they are stored, so ``doc_id`` may be null or repeated.
     """
-    rows = _numbered(docs)
-    groups = similar_documents(rows.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    first = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    groups = similar_documents(rows.select(F.col("_row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row_key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row_key")
+    first = groups.join(rows.select("_row_key", "doc_id"), "_row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row_key"), "_row_key", "left_semi").select(docs.columns)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ def _to_least(links: DataFrame, both_ways: bool) -> DataFrame:
     """Link each node's neighbours to the least of them and the node itself.
 
     With ``both_ways`` this moves the larger neighbours (large star), else the
-    smaller ones and the node (small star). The least neighbour comes from an
-    aggregation, so a node with very many links stays spread over the tasks.
+    smaller ones and the node (small star). The least neighbours are stored before they
+    are joined to the links, so that Spark can split the links of a node that has very many.
     """
     ways = links.union(links.select("b", "a")) if both_ways else links
-    least = ways.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    least = stored(ways.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "least-neighbours")
     moved = ways.join(least, "a")
     if both_ways:
         return moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()

@@ -143,15 +143,16 @@ def fit_classifier(documents: DataFrame) -> Classifier | None:
 
 
 def identify_language(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to the documents, judged by ``text`` alone.
+    """Add ``lang_pred`` and ``score`` (0 to 1) to the documents, judged by ``text`` alone; columns of these names are replaced.
 
     The language is one that ``learn_from`` has in ``lang``; ``und`` with score 0
     if a text is null or has no letter, or if nothing could be learned.
     """
-    return _identified(documents, fit_classifier(learn_from))
+    return _identified(documents, fit_classifier(learn_from)).select(*[c for c in documents.columns if c not in ("lang_pred", "score")], "_found.*")
 
 
 def _identified(documents: DataFrame, classifier: Classifier | None) -> DataFrame:
+    """Add ``_found``: the language and its score."""
     fitted = documents.sparkSession.sparkContext.broadcast(classifier)
 
     @F.arrow_udf("lang_pred string, score double")
@@ -172,7 +173,7 @@ def _identified(documents: DataFrame, classifier: Classifier | None) -> DataFram
             ["lang_pred", "score"],
         )
 
-    return documents.withColumn("_found", predict("text")).select("*", "_found.*").drop("_found")
+    return documents.withColumn("_found", predict("text"))
 
 
 def in_known_languages(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
@@ -185,7 +186,7 @@ def in_known_languages(documents: DataFrame, learn_from: DataFrame) -> DataFrame
     if classifier is None:
         return documents.where(F.col("text").rlike(_LETTER))
     found = _identified(documents, classifier)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select(documents.columns)
+    return found.where((F.col("_found.lang_pred") != UNDETERMINED) & (F.col("_found.score") >= LEAST_SCORE)).drop("_found")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tesoro.llm.stored import stored
+from tesoro.llm.stored import numbered, stored
 
 #: Shorter repeated runs, such as headings and notices, are left alone.
 MIN_WORDS = 50
@@ -45,10 +45,10 @@ def _lines(text: Column) -> Column:
 
 def _shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
     """For each line the shortest runs of at least ``min_words`` words that it begins and ends."""
-    in_order = Window.partitionBy("doc_id").orderBy("line")
+    in_order = Window.partitionBy("row_key").orderBy("line")
     lines = lines.withColumn("after", F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).withColumn("before", F.col("after") - F.col("words"))
-    ahead = Window.partitionBy("doc_id").orderBy("before").rangeBetween(0, min_words - 1)
-    behind = Window.partitionBy("doc_id").orderBy("after").rangeBetween(1 - min_words, 0)
+    ahead = Window.partitionBy("row_key").orderBy("before").rangeBetween(0, min_words - 1)
+    behind = Window.partitionBy("row_key").orderBy("after").rangeBetween(1 - min_words, 0)
     found = lines.withColumns(
         {
             "end": F.max("line").over(ahead),
@@ -57,75 +57,78 @@ def _shortest_runs(lines: DataFrame, min_words: int) -> DataFrame:
             "words_behind": F.col("after") - F.min("before").over(behind),
         }
     ).select(
-        "doc_id", F.explode(F.expr("array(struct(line as start, end, words_ahead as words), struct(start, line as end, words_behind as words))")).alias("run")
+        "row_key", F.explode(F.expr("array(struct(line as start, end, words_ahead as words), struct(start, line as end, words_behind as words))")).alias("run")
     )
-    return found.where(F.col("run.words") >= min_words).select("doc_id", "run.start", (F.col("run.end") - F.col("run.start") + 1).alias("length")).distinct()
+    return found.where(F.col("run.words") >= min_words).select("row_key", "run.start", (F.col("run.end") - F.col("run.start") + 1).alias("length")).distinct()
 
 
 def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Lines (``doc_id``, ``lines``: positions from 0) in runs that occurred before.
+    """Lines (``row_key``, ``lines``: positions from 0) in runs that occurred before.
 
-    The first copy by ``doc_id`` and position stays.
+    The first copy by ``row_key`` and position stays.
     """
-    lines = documents.select("doc_id", F.posexplode(_lines(F.col("text"))).alias("line", "value")).select(
-        "doc_id", "line", F.regexp_count("value", F.lit(_WORD)).cast("long").alias("words"), F.xxhash64("value").alias("id")
+    lines = documents.select("row_key", F.posexplode(_lines(F.col("text"))).alias("line", "value")).select(
+        "row_key", "line", F.regexp_count("value", F.lit(_WORD)).cast("long").alias("words"), F.xxhash64("value").alias("id")
     )
     ranks = stored(_ranked(lines, "id"), "line-ranks")
     runs = stored(_shortest_runs(ranks, min_words), "runs")
-    ranks = ranks.select("doc_id", "line", "rank")
+    ranks = ranks.select("row_key", "line", "rank")
     longest = runs.agg(F.max("length")).first()[0] or 0
 
     size, named = 1, []
     while size <= longest:
         # Two overlapping parts of the present size make up each run of up to twice the size.
         due = runs.where((F.col("length") >= size) & (F.col("length") < 2 * size))
-        head = ranks.select("doc_id", F.col("line").alias("start"), F.col("rank").alias("head"))
-        tail = ranks.select("doc_id", F.col("line").alias("tail_start"), F.col("rank").alias("tail"))
+        head = ranks.select("row_key", F.col("line").alias("start"), F.col("rank").alias("head"))
+        tail = ranks.select("row_key", F.col("line").alias("tail_start"), F.col("rank").alias("tail"))
         found = (
-            due.join(head, ["doc_id", "start"])
+            due.join(head, ["row_key", "start"])
             .withColumn("tail_start", F.col("start") + F.col("length") - size)
-            .join(tail, ["doc_id", "tail_start"])
-            .select("doc_id", "start", "length", "head", "tail")
+            .join(tail, ["row_key", "tail_start"])
+            .select("row_key", "start", "length", "head", "tail")
         )
         # Written at once, so that the last plan stays small however many doublings there are.
         named.append(stored(found, "named-runs"))
         if 2 * size <= longest:
-            in_order = Window.partitionBy("doc_id").orderBy("line")
+            in_order = Window.partitionBy("row_key").orderBy("line")
             pairs = ranks.withColumns({"next": F.lead("rank", size).over(in_order), "at": F.lead("line", size).over(in_order)})
             ranks = stored(_ranked(pairs.where(F.col("at") == F.col("line") + size).drop("at"), "rank", "next"), "line-ranks")
         size *= 2
     if not named:
-        return documents.select("doc_id", F.array().cast("array<int>").alias("lines")).limit(0)
+        return documents.select("row_key", F.array().cast("array<int>").alias("lines")).limit(0)
 
     named = reduce(DataFrame.union, named)
     key = ["length", "head", "tail"]
-    first = named.groupBy(*key).agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Stored, so that Spark can split the rows of a run with very many copies when it joins them.
+    first = stored(named.groupBy(*key).agg(F.min(F.struct("row_key", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-runs")
     return (
         named.join(first, key)
-        .where(F.struct("doc_id", "start") != F.col("first"))
-        .groupBy("doc_id")
+        .where(F.struct("row_key", "start") != F.col("first"))
+        .groupBy("row_key")
         .agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("start", (F.col("start") + F.col("length") - 1).cast("int"))))).alias("lines"))
     )
 
 
-def dedup_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def dedup_lines(documents: DataFrame, min_words: int = MIN_WORDS, removed: str = "lines_removed") -> DataFrame:
     """Delete from every ``text`` the line runs of at least ``min_words`` words that occurred before.
 
-    All rows and columns stay; ``lines_removed`` is added. A text all of whose
+    All rows and columns stay; the column named by ``removed`` is added (or replaced) and
+    counts the lines deleted. Of equal runs the first by ``doc_id`` (null last) and position stays.
+    Rows are told apart by where they are stored, so ``doc_id`` may be repeated. A text all of whose
     lines are copies becomes empty. Null texts stay null. Words are what stands
     between white space, or single characters in scripts such as Chinese, Japanese
-    and Thai that don't separate words. ``doc_id`` has to be unique; rows without it, or that repeat
-    a row in full, keep their text.
+    and Thai that don't separate words.
     """
-    kept = F.array_except(F.sequence(F.lit(0), F.size(_lines(F.col("text"))) - 1), F.col("lines"))
-    rest = F.array_join(F.transform(kept, lambda at: F.get("all_lines", at)), "\n")
-    return (
-        documents.join(repeated_lines(documents, min_words), "doc_id", "left")
-        .withColumn("lines_removed", F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")))
-        .withColumn("all_lines", F.when(F.col("lines").isNotNull(), _lines(F.col("text"))))
-        .withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(rest))
-        .select(*documents.columns, "lines_removed")
-    )
+    rows = numbered(documents)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row_key").alias("row_key")
+    runs = repeated_lines(rows.select(key, "text"), min_words).select("row_key._row_key", F.col("lines").alias("_lines"))
+    lines = _lines(F.col("text"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_lines"))
+    rest = F.array_join(F.transform(kept, lambda at: F.get("_all_lines", at)), "\n")
+    cleaned = rows.join(runs, "_row_key", "left").withColumn("_all_lines", F.when(F.col("_lines").isNotNull(), lines))
+    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(rest).alias("text")
+    count = F.when(F.col("_lines").isNull(), 0).otherwise(F.size("_lines")).alias(removed)
+    return cleaned.select(*[text if c == "text" else c for c in documents.columns if c != removed], count)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,13 +104,8 @@ def _kth_largest(values: DataFrame, k: int) -> float:
     return low
 
 
-def resample(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents sampled as target-like, with their ``log_weight``.
-
-    All columns are kept. Null and empty texts have weight 0, which counts as
-    target-like. Equal texts have equal weights, but each row is drawn by itself;
-    the noise depends on ``doc_id`` alone, so every run draws the same sample.
-    """
+def _drawn(documents: DataFrame, labels: DataFrame, temperature: float) -> DataFrame:
+    """The documents drawn, with ``_log_weight``."""
     ratios = documents.sparkSession.sparkContext.broadcast(fit_weights(documents, labels))
 
     @F.arrow_udf("double")
@@ -122,16 +117,32 @@ def resample(documents: DataFrame, labels: DataFrame) -> DataFrame:
         return pa.array(np.concatenate(weights))
 
     chance = (F.pmod(F.xxhash64(F.lit("gumbel"), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    weighed = documents.withColumn("log_weight", weigh("text"))
-    drawn: Column = F.col("log_weight") - TEMPERATURE * F.log(-F.log(chance))
+    weighed = documents.where(F.col("text").rlike(r"\S")).withColumn("_log_weight", weigh("text"))
+    drawn: Column = F.col("_log_weight") - temperature * F.log(-F.log(chance))
 
-    keys = stored(weighed.select(drawn.alias("drawn"), "log_weight"), "weights")
-    k = keys.where("log_weight >= 0").count()
+    keys = stored(weighed.select(drawn.alias("drawn"), "_log_weight"), "weights")
+    k = keys.where("_log_weight >= 0").count()
     if not k:
         return weighed.limit(0)
     return weighed.where(drawn >= _kth_largest(keys.select("drawn"), k))
 
 
+def resample(documents: DataFrame, labels: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
+    """The documents sampled as target-like, with their ``log_weight`` (a column of that name is replaced).
+
+    As many are drawn as have a weight of 0 or more. ``temperature`` scales the noise: with a
+    small one nearly the same documents are drawn, with 1 each is drawn in proportion to its weight.
+    Null and blank texts are never drawn. Equal texts have equal weights, but each row is drawn by
+    itself; the noise depends on ``doc_id`` alone, so every run draws the same sample.
+    """
+    return _drawn(documents, labels, temperature).select(*[c for c in documents.columns if c != "log_weight"], F.col("_log_weight").alias("log_weight"))
+
+
+def target_like(documents: DataFrame, labels: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
+    """The documents that ``resample`` draws, with their own columns alone."""
+    return _drawn(documents, labels, temperature).drop("_log_weight")
+
+
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps, with their weights."""
     kept = resample(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))

@@ -43,7 +43,7 @@ def reverse_host(host: Column) -> Column:
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, otherwise: str = OTHERWISE) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every page by its ``url``.
 
-    A rule fits its host and all subdomains if the URL's path starts with the
+    A rule fits its host, in any case, and all subdomains if the URL's path starts with the
     rule's. The longest host wins, then the longest path. Without a fitting rule,
     ``rule`` is null and the verdict is ``otherwise``; so it is for a null URL
     or one without ``://``. Of rules with equal host and path the first counts.
@@ -51,7 +51,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, othe
     spark = pages.sparkSession
     first = {(host.lower(), path): (host, path, verdict) for host, path, verdict in reversed(rules)}
     known = spark.createDataFrame(
-        [(".".join(reversed(host.split("."))), path, host + path, verdict) for host, path, verdict in first.values()],
+        [(".".join(reversed(host.lower().split("."))), path, host + path, verdict) for host, path, verdict in first.values()],
         "site string, path string, rule string, verdict string",
     )
     url = F.coalesce(F.col("url"), F.lit(""))
