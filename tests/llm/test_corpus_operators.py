@@ -157,7 +157,8 @@ def test_language_and_quality(spark, docs, empty):
     rows = [(i, PASSAGE if i % 2 else "spam $$$ *** " * 20, "", "", "") for i in range(40)]
     labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
     assert sorted(by_id(resample(spark.createDataFrame(rows, SCHEMA), labels))) == list(range(1, 40, 2))
-    assert resample(docs, labels.limit(0)).count() == sum(bool((t or '').strip()) for t in TEXTS)  # blank texts are never drawn and resample(empty, labels).count() == 0
+    # Without labels all texts are alike; blank ones are never drawn.
+    assert resample(docs, labels.limit(0)).count() == sum(bool((t or "").strip()) for t in TEXTS) and resample(empty, labels).count() == 0
 
 
 def test_quality_rejects_a_repeated_word(spark):
