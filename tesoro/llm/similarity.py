@@ -154,11 +154,14 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     mixed = known.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("gram")
     known = stored(known.join(mixed, "gram", "left_semi"), "unconnected")
     a, b = (known.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "n_shingles", "place", "component", "hub"))) for side in "ab")
+    # The smaller set of a pair needs fewer of its first n-grams, so texts that share only what many have don't meet.
+    a = a.where((F.col("n_shingles_a") - F.col("place_a")) * (100 + percent) >= 2 * percent * F.col("n_shingles_a"))
     left = F.least(F.col("n_shingles_a") - F.col("place_a"), F.col("n_shingles_b") - F.col("place_b"))
     rest = (
         a.join(b, "gram")
-        .where("doc_id_a < doc_id_b and component_a != component_b and doc_id_a != hub_a")
-        .where(F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
+        .where(F.struct("n_shingles_a", "doc_id_a") < F.struct(F.col("n_shingles_b").alias("n_shingles_a"), F.col("doc_id_b").alias("doc_id_a")))
+        .where("component_a != component_b and doc_id_a != hub_a and doc_id_b != hub_b")
+        .where(F.col("n_shingles_a") * 100 >= F.col("n_shingles_b") * percent)
         .where(left * (100 + percent) >= (F.col("n_shingles_a") + F.col("n_shingles_b")) * percent)
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .distinct()
