@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tesoro.operators.incremental import accepted_rows, first_rows, load_counts
+from tesoro.operators.incremental import WATERMARK_FLOOR, UpsertConflict, accepted_rows, first_rows, load_counts
 from tesoro.operators.staging import stage_revenue
 from tesoro.plans.control import LoadControl
 from tesoro.schemas import LOADER_COLUMNS
@@ -167,12 +167,22 @@ def audit_revenue_loads(raw: DataFrame, warehouse: Warehouse, control: LoadContr
     rows, n_target = [], 0
     for run, run_time, n_staged in _landed(raw):
         batch = rows_of_run(staged, run)
-        counts = load_counts(batch, warehouse.current(model)).first()
-        found = (run, counts.watermark, n_staged, counts.n_kept, counts.n_matched)
-        if counts.n_conflicts:
-            rows.append((*found, 0, 0, n_target, "failed"))
+        watermark = (warehouse.latest(model, "fecha") or WATERMARK_FLOOR) if warehouse.loads(model) else None
+        try:
+            apply_revenue_load(warehouse, control, model, batch, run, run_time, {run: n_staged})
+        except Exception as error:
+            if UpsertConflict.__name__ not in str(error):
+                raise
+            counts = load_counts(batch, warehouse.current(model)).first()
+            rows.append((run, watermark, n_staged, counts.n_kept, counts.n_matched, 0, 0, n_target, "failed"))
             break
-        apply_revenue_load(warehouse, control, model, batch, run, run_time, {run: n_staged})
-        n_target = warehouse.current(model).count()
-        rows.append((*found, counts.n_updated, counts.n_kept - counts.n_matched, n_target, "loaded"))
+        version = warehouse.loads(model)[-1]["version"]
+        added = warehouse.read_version(model, version)
+        n_kept, n_matched = added.agg(F.count("*"), F.count_if("_replaces")).first()
+        n_updated = 0
+        if n_matched:
+            held = warehouse.read_loads(model).where((F.col("_load") < version) & ~F.col("_replaces"))
+            n_updated = held.join(added.where("_replaces").select("surrogate_key"), "surrogate_key", "left_semi").count()
+        n_target += n_kept - n_matched
+        rows.append((run, watermark, n_staged, n_kept, n_matched, n_updated, n_kept - n_matched, n_target, "loaded"))
     return warehouse.spark.createDataFrame(rows, AUDIT_SCHEMA)
