@@ -8,7 +8,7 @@ import pytest
 from tesoro.operators.incremental import accepted_rows, first_rows, load_revenue_incrementally, rows_after_loads
 from tesoro.plans import models
 from tesoro.plans.control import LoadControl
-from tesoro.plans.replay import LateRows, compact_revenue, refresh_revenue, replay_revenue_loads
+from tesoro.plans.replay import LateRows, audit_revenue_loads, compact_revenue, refresh_revenue, replay_revenue_loads
 from tesoro.schemas import REVENUE_COLUMNS
 from tesoro.session import fresh_work_dir
 from tesoro.sources.tables import Warehouse
@@ -79,6 +79,17 @@ def test_a_conflict_leaves_the_table_as_it_was(spark, place):
     assert amounts(place[0].current("int_revenue_detail")) == [("a", 1), ("b", 2)]
 
 
+def test_audited_loads_count_what_they_did(spark, place):
+    twice = [record(4, "a", "2024-04-30", "7"), record(4, "a", "2024-04-30", "8"), record(5, "d", "2024-05-31", "9")]
+    audit = audit_revenue_loads(spark.createDataFrame([*RUNS, *twice], SCHEMA), *place)
+    assert [tuple(r) for r in audit.orderBy("_load_run").collect()] == [
+        (1, None, 2, 2, 0, 0, 2, 2, "loaded"),
+        (2, dt.date(2024, 1, 31), 3, 2, 1, 1, 1, 3, "loaded"),
+        (3, dt.date(2024, 2, 29), 1, 1, 1, 1, 0, 3, "loaded"),
+        (4, dt.date(2024, 3, 31), 2, 2, 2, 0, 0, 3, "failed"),
+    ]
+
+
 def test_the_latest_date_comes_from_file_statistics(spark, place):
     replay_revenue_loads(spark.createDataFrame(RUNS, SCHEMA), *place)
     before = spark.conf.get("spark.sql.sources.useV1SourceList")
