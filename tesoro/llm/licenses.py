@@ -3,7 +3,8 @@
 All rolling word n-grams of the texts are joined with the positions of the
 same n-grams in license templates. A match votes for the diagonal on which text
 and template line up; neighbouring diagonals, which inserted or missing words
-cause, are merged, and a span counts once it covers enough of its template.
+cause, are merged into a span. A span is verified by the different template
+positions that it covers, so a phrase that merely repeats doesn't count.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tesoro.llm import words
 
 GRAM_WORDS = 3
-#: Diagonals this many words apart belong to the same span.
+#: A span's diagonals are at most this many words apart, so it is at most that much longer than its template.
 SLACK = 3
 #: Least part of a notice's n-grams that a span must have.
 COVERAGE = 0.8
@@ -74,7 +75,7 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notic
     ``n_base`` counts the places where a phrase stands in full, ``first_word``
     and ``last_word`` are the smallest and largest word such a place starts at,
     ``base_labels`` has the phrases' labels. ``labels`` adds those of notices of
-    which a span covers at least COVERAGE; ``score`` is the largest coverage.
+    which a span covers at least COVERAGE, each part counted once; ``score`` is the largest coverage.
     Documents without a license have no labels (empty strings), null words and
     score 0; so do null and empty texts. Phrases need GRAM_WORDS words or more.
     """
@@ -83,19 +84,20 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, notic
     )
     found = grams.join(_templates(documents.sparkSession, phrases, notices), "gram", "left").where("n_words is not null or template is not null")
     # One exchange serves all that follows; a document has few matches.
-    diagonals = found.repartition("doc_key").groupBy("doc_key", "template", "label", "exact", "n_grams", (F.col("position") - F.col("at")).alias("diagonal")).agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.count("position").alias("votes")
+    diagonals = (
+        found.repartition("doc_key")
+        .groupBy("doc_key", "template", "label", "exact", "n_grams", (F.col("position") - F.col("at")).alias("diagonal"))
+        .agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.collect_set("at").alias("covered"))
     )
-    near = Window.partitionBy("doc_key", "template").orderBy("diagonal")
-    opens = (F.col("diagonal") - F.lag("diagonal").over(near) > F.when(F.col("exact"), 0).otherwise(SLACK)).cast("int")
+    # Each diagonal opens a span with the few that follow it closely.
+    near = Window.partitionBy("doc_key", "template").orderBy("diagonal").rangeBetween(0, SLACK)
+    merged = F.array_distinct(F.flatten(F.collect_list("covered").over(near)))
     spans = (
-        diagonals.withColumn("span", F.sum(F.coalesce(opens, F.lit(0))).over(near))
-        .groupBy("doc_key", "template", "label", "exact", "n_grams", "span")
-        .agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.min("diagonal").alias("start"), F.sum("votes").alias("votes"))
-        .withColumn("coverage", F.when(F.col("template").isNotNull(), F.least(F.col("votes") / F.col("n_grams"), F.lit(1.0))))
+        diagonals.withColumn("covered", F.when(F.col("exact"), F.col("covered")).otherwise(merged))
+        .withColumn("coverage", F.when(F.col("template").isNotNull(), F.size("covered") / F.col("n_grams")))
         .withColumn("valid", F.col("coverage") >= F.when(F.col("exact"), 1.0).otherwise(COVERAGE))
     )
-    place = F.when(F.col("valid") & F.col("exact"), F.col("start").cast("long"))
+    place = F.when(F.col("valid") & F.col("exact"), F.col("diagonal").cast("long"))
     joined = lambda label: F.concat_ws(",", F.array_sort(F.collect_set(label)))
     return (
         spans.groupBy("doc_key")
