@@ -1,10 +1,11 @@
 """URL filters: block and allow rules on hosts and paths, by a sort-merge range join.
 
 A host's labels are written in reverse, so that a rule for a host and all its
-subdomains covers an interval of keys, and so does a path prefix below it. The
-rules' interval bounds and the URLs are sorted together and swept once. The
-rules open at a URL are nested; the sweep keeps them as a stack, in which a
-URL's rule is the last one opened at the URL's own depth.
+subdomains covers an interval of keys; a path prefix covers an interval of paths.
+Interval bounds and URLs are sorted together and swept twice: over the hosts, then
+over the paths under each host that has rules. The intervals open at a URL are
+nested; the sweep keeps them as a stack, in which the innermost is the last one
+opened at the URL's own depth.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ RULES = [
 ]
 #: Verdict on URLs that no rule fits.
 OTHERWISE = "allow"
-#: A host's URLs are dealt over so many parts, each with the host's rules, so that no task gets a busy host whole.
-PARTS = 64
+#: URLs are dealt over parts of about so many rows, each with all intervals, so that no task gets a busy host whole.
+PART_ROWS = 20_000
 
 
 def host_of(url: Column) -> Column:
@@ -35,9 +36,35 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def reverse_host(host: Column) -> Column:
-    """``www.example.com`` as ``com.example.www``."""
-    return F.array_join(F.reverse(F.split(host, r"\.")), ".")
+def host_key(host: Column) -> Column:
+    """``www.example.com`` as ``com.example.www.``, which begins with the key of every domain above it."""
+    return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
+
+
+def innermost(points: DataFrame, at: str, prefixes: DataFrame, prefix: str, opens: str, group: list[str]) -> DataFrame:
+    """``points`` that begin with a prefix, with the longest one's column ``opens``.
+
+    Within each ``group`` the points' column ``at`` is compared with the column ``prefix``,
+    which holds each value once. One sorted sweep over each group finds all of them.
+    """
+    point = F.struct(*points.columns)
+    no_point, no_opens = F.lit(None).cast(points.select(point.alias("p")).schema["p"].dataType), F.lit(None).cast(prefixes.schema[opens].dataType)
+    key = F.col(prefix).cast("binary")
+    opening = prefixes.select(*group, key.alias("_at"), F.lit(0).alias("_kind"), F.col(opens).alias("_opens"), no_point.alias("_point"))
+    # No text has a byte FF, so this comes after all that begins with the prefix.
+    closing = prefixes.select(*group, F.concat(key, F.lit(b"\xff")).alias("_at"), F.lit(2).alias("_kind"), no_opens.alias("_opens"), no_point.alias("_point"))
+    events = opening.unionByName(closing).unionByName(
+        points.select(*group, F.col(at).cast("binary").alias("_at"), F.lit(1).alias("_kind"), no_opens.alias("_opens"), point.alias("_point"))
+    )
+    before = Window.unboundedPreceding, Window.currentRow
+    swept = Window.partitionBy(*group).orderBy("_at", "_kind").rowsBetween(*before)
+    stack = Window.partitionBy(*group, "_depth").orderBy("_at", "_kind").rowsBetween(*before)
+    return (
+        events.withColumn("_depth", F.sum(1 - F.col("_kind")).over(swept))
+        .withColumn("_opens", F.last("_opens", ignorenulls=True).over(stack))
+        .where("_kind = 1 and _depth > 0")
+        .select("_point.*", F.col("_opens").alias(opens))
+    )
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, otherwise: str = OTHERWISE) -> DataFrame:
@@ -51,40 +78,26 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, othe
     spark = pages.sparkSession
     first = {(host.lower(), path): (host, path, verdict) for host, path, verdict in reversed(rules)}
     known = spark.createDataFrame(
-        [(".".join(reversed(host.lower().split("."))), path, host + path, verdict) for host, path, verdict in first.values()],
-        "site string, path string, rule string, verdict string",
+        [(host, path, given + path, verdict) for (host, path), (given, _, verdict) in first.items()],
+        "host string, path string, rule string, verdict string",
     )
+    known = known.select(host_key(F.col("host")).alias("site"), "path", F.struct("rule", "verdict").alias("top"))
     url = F.coalesce(F.col("url"), F.lit(""))
     judged = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host_of(url), "path": path_of(url)})
-    places = judged.select("host", "path").distinct()
 
-    # A URL is looked up under its host and each domain above it that has rules.
+    # Each part holds all rules, which are at most as many as its URLs.
+    n_parts = max(1, pages.count() // max(PART_ROWS, len(first)))
+    in_parts = lambda df: df.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
+    part = F.pmod(F.xxhash64("host", "path"), F.lit(n_parts)).cast("int")
+    places = judged.select("host", "path").distinct().withColumns({"part": part, "key": host_key(F.col("host"))})
+
+    # A host has the rules of the innermost site around it and of the sites around that one.
     sites = known.select("site").distinct()
-    labels = F.split(reverse_host(F.col("host")), r"\.")
-    above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, 1, n), "."))
-    part = F.pmod(F.xxhash64("host", "path"), F.lit(PARTS))
-    urls = places.withColumn("site", F.explode(above)).join(sites, "site", "left_semi").select(
-        "site", part.alias("part"), F.col("path").alias("at"), F.lit(1).alias("kind"), "host", "path", F.lit(None).cast("struct<rule:string,verdict:string>").alias("opens")
-    )
-    bounds = known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<bigint>")))
-    nothing = F.lit(None).cast("string")
-    opening = bounds.select("site", "part", F.col("path").alias("at"), F.lit(0).alias("kind"), nothing.alias("host"), "path", F.struct("rule", "verdict").alias("opens"))
-    # No character sorts after U+10FFFF, so this closes the interval of all paths with the prefix.
-    closing = opening.withColumns({"at": F.concat("at", F.lit("\U0010ffff")), "kind": F.lit(2), "opens": F.lit(None).cast("struct<rule:string,verdict:string>")})
-
-    # Nested intervals: shorter prefixes open first and close last.
-    swept = Window.partitionBy("site", "part").orderBy("at", "kind", F.when(F.col("kind") == 2, -F.length("path")).otherwise(F.length("path")))
-    stack = Window.partitionBy("site", "part", "depth").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    step = F.when(F.col("kind") == 0, 1).when(F.col("kind") == 2, -1).otherwise(0)
-    found = (
-        urls.unionByName(opening)
-        .unionByName(closing)
-        .withColumn("depth", F.sum(step).over(swept.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("top", F.last("opens", ignorenulls=True).over(stack))
-        .where("kind = 1 and depth > 0")
-        .groupBy("host", "path")
-        .agg(F.max_by("top", F.length("site")).alias("top"))
-    )
+    domains = F.transform(F.sequence(F.lit(1), F.size(F.split("site", r"\.")) - 1), lambda n: F.concat(F.array_join(F.slice(F.split("site", r"\."), 1, n), "."), F.lit(".")))
+    around = sites.select(F.col("site").alias("inner"), F.explode(domains).alias("site")).join(sites, "site").groupBy("inner").agg(F.collect_list("site").alias("sites"))
+    hosts = innermost(places, "key", in_parts(around), "inner", "sites", ["part"])
+    under = hosts.select("host", "path", "part", F.explode("sites").alias("site"))
+    found = innermost(under, "path", in_parts(known), "path", "top", ["part", "site"]).groupBy("host", "path").agg(F.max_by("top", F.length("site")).alias("top"))
     return (
         judged.join(found, ["host", "path"], "left")
         .withColumns({"rule": F.col("top.rule"), "verdict": F.coalesce("top.verdict", F.lit(otherwise))})
