@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +30,20 @@ def fold_label(c: Column | str) -> Column:
     return F.upper(F.translate(as_column(c), ACCENTED_LETTERS, BASE_LETTERS))
 
 
+@cache
+def _letters_with_marks() -> tuple[str, str]:
+    """All letters that Unicode writes as a letter and marks, and these plain letters, position by position."""
+    spelled = {chr(code): unicodedata.normalize("NFD", chr(code)) for code in range(0x80, 0x2200)}
+    plain = {c: s[0] for c, s in spelled.items() if len(s) > 1 and s[0].isalpha() and all(unicodedata.category(m)[0] == "M" for m in s[1:])}
+    return "".join(plain), "".join(plain.values())
+
+
+def plain_label(c: Column | str) -> Column:
+    """A label without its accents, case and amounts of white space, to find labels that are meant to be equal."""
+    letters = F.regexp_replace(F.translate(as_column(c), *_letters_with_marks()), r"\p{M}+", "")
+    return F.upper(F.trim(F.regexp_replace(letters, r"\p{IsWhite_Space}+", " ")))
+
+
 def quarter_label_is_wellformed(c: Column | str) -> Column:
     """True when the label is exactly ``YYYY_Qn`` with n in 1..4."""
     return as_column(c).rlike(QUARTER_LABEL_PATTERN)

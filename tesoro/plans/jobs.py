@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tesoro.functions import AUTO_FORMATS, DEFAULT_FORMATS, parse_amount, parse_date
-from tesoro.operators import analysis, checks, quality, reports
+from tesoro.operators import analysis, checks, figures, quality, reports
 from tesoro.operators.aggregates import annual_total_with_coverage, quarterly_balance, quarterly_balance_cp
 from tesoro.operators.audit import last_load_windows as last_load_windows_op
 from tesoro.operators.audit import runs_frame
@@ -669,6 +669,37 @@ def own_revenue_share_revisions(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.own_revenue_share_revisions(_staged_revenue(spark, data_dir, keep=("_loader_id", "_load_run")))
 
 
+# -- what stands behind published figures ---------------------------------------------------
+@job
+def real_spending_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each budget code added to the real growth of non-earmarked spending."""
+    return figures.spending_growth_drivers(non_earmarked_spending(_conformed_expenditure(spark, data_dir), RUN_TS), _rates(spark, data_dir))
+
+
+@job
+def overstated_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What copies and replaced versions add to each year's revenue, spending and balance."""
+    spending = stage_expenditure_op(read_table(spark, data_dir, "expenditure_ledger"), keep=("_loader_id",))
+    return figures.overstated_totals(
+        _staged_revenue(spark, data_dir, keep=("_loader_id", "_load_run")),
+        conform_expenditure_op(spending, RUN_TS),
+        stage_balance_op(read_table(spark, data_dir, "balance_ledger"), keep=("_loader_id",)),
+    )
+
+
+@job
+def revenue_missed_by_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue that the own-revenue indicators miss because of how a label is spelled."""
+    return figures.revenue_missed_by_spelling({name: _staged_revenue(spark, data_dir, name) for name in figures.LABEL_RULES})
+
+
+@job
+def published_figure_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published totals that the newest load run added or changed."""
+    names = ("balance_ledger", "balance_ledger_cp", "expenditure_ledger", "revenue_ledger", "revenue_ledger_cp")
+    return figures.published_figure_changes(_ledgers(spark, data_dir, names))
+
+
 @job
 def revenue_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows staged, kept, updated and inserted by each revenue load."""

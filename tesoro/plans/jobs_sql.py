@@ -490,3 +490,72 @@ RECORD_MODEL_LOADS_SQL = (
     f"{RUN_TS_SQL} AS last_updated FROM m "
     "UNION ALL SELECT * FROM c WHERE model_name NOT IN (SELECT model_name FROM m)"
 )
+
+# -- what stands behind published figures -----------------------------------------------
+REAL_SPENDING_GROWTH_DRIVERS_SQL = (
+    f"WITH g AS ({BUILD_REAL_SPENDING_GROWTH_SQL}), s AS ({NON_EARMARKED_SPENDING_SQL}), "
+    "x AS (SELECT g.year, codigo, any_value(cum_infl_factor_x) AS f, "
+    "sum(CASE WHEN year(fecha) = g.year THEN coalesce(modificado, 0) ELSE 0 END) AS a, "
+    "sum(CASE WHEN year(fecha) = g.year - 5 THEN coalesce(modificado, 0) ELSE 0 END) AS b "
+    "FROM g JOIN s ON year(fecha) IN (g.year, g.year - 5) WHERE adjusted_rate_4yr IS NOT NULL GROUP BY 1, 2), "
+    "c AS (SELECT *, CAST(a AS DOUBLE) - CAST(b AS DOUBLE) * f AS change FROM x) "
+    "SELECT year, codigo, CAST(a AS DECIMAL(30,2)) AS spent_x, CAST(b AS DECIMAL(30,2)) AS spent_x_minus_5, "
+    "CAST(b AS DOUBLE) * f AS spent_x_minus_5_real, change AS real_change, "
+    "change / nullif(sum(change) OVER (PARTITION BY year), 0) * 100 AS share_of_change_pct FROM c"
+)
+
+
+def _overstated_part(measure: str, rows: str, date: str, amount: str, where: str) -> str:
+    return f"SELECT '{measure}' AS measure, year({date}) AS year, CAST(coalesce({amount}, 0) AS DECIMAL(38,2)) AS amount, copy, current FROM {rows} WHERE {where}"
+
+
+_COPY = "row_number() OVER (PARTITION BY _loader_id) > 1 AS copy"
+OVERSTATED_TOTALS_SQL = (
+    f"WITH r AS (SELECT *, {_COPY} FROM ({_staged_revenue_select('revenue_ledger', ', _loader_id, _load_run')})), "
+    "v AS (SELECT _loader_id, lead(_loader_id) OVER (PARTITION BY coalesce(surrogate_key, chr(10) || _loader_id) "
+    "ORDER BY _load_run, fecha NULLS FIRST, _loader_id) IS NULL AS current FROM r WHERE NOT copy), "
+    "revenue AS (SELECT * FROM r JOIN v USING (_loader_id)), "
+    f"spending AS (SELECT {_date('fecha', _AUTO)} AS day, seccion, modificado, {_COPY}, true AS current FROM expenditure_ledger), "
+    f"balance AS (SELECT full_date, amount, {_COPY}, true AS current FROM balance_ledger), "
+    "parts AS ("
+    + " UNION ALL ".join(
+        _overstated_part(*part)
+        for part in (
+            ("ip_recaudado", "revenue", "fecha", "recaudado", f"{_fold('concepto')} IN {_IP_REGULAR}"),
+            ("ild_recaudado", "revenue", "fecha", "recaudado", f"{_fold('seccion')} = 'INGRESOS DE LIBRE DISPOSICION'"),
+            ("non_earmarked", "spending", "day", "modificado", "seccion = 'I'"),
+            ("earmarked", "spending", "day", "modificado", "seccion <> 'I'"),
+            ("total_balance", "balance", "full_date", "amount", "true"),
+        )
+    )
+    + ") SELECT measure, CAST(year AS INTEGER) AS year, CAST(sum(amount) AS DECIMAL(38,2)) AS published, "
+    + ", ".join(
+        f"CAST(sum(CASE WHEN {rows} THEN amount ELSE 0 END) AS DECIMAL(38,2)) AS {name}"
+        for name, rows in (("from_copies", "copy"), ("from_old_versions", "NOT copy AND NOT current"), ("corrected", "NOT copy AND current"))
+    )
+    + " FROM parts GROUP BY 1, 2"
+)
+
+
+def _plain(expr: str) -> str:
+    return f"upper(trim(regexp_replace(strip_accents({expr}), '[\\s\\p{{Z}}\\x{{85}}\\x0B]+', ' ', 'g')))"
+
+
+def _missed_part(table: str, rule: str, column: str, labels: str) -> str:
+    return (
+        f"SELECT '{table}' AS ledger, CAST(year(fecha) AS INTEGER) AS year, '{rule}' AS rule, {column} AS label, rule_label, "
+        "count(*) AS n_rows, CAST(sum(coalesce(recaudado, 0)) AS DECIMAL(38,0)) AS missed_recaudado "
+        f"FROM ({_staged_revenue_select(table)}) JOIN (SELECT unnest([{labels[1:-1]}]) AS rule_label) "
+        f"ON {_plain(column)} = {_plain('rule_label')} WHERE {_fold(column)} NOT IN {labels} GROUP BY ALL"
+    )
+
+
+REVENUE_MISSED_BY_SPELLING_SQL = " UNION ALL ".join(
+    _missed_part(*part)
+    for part in (
+        ("revenue_ledger", "IP", "concepto", _IP_REGULAR),
+        ("revenue_ledger", "ILD", "seccion", "('INGRESOS DE LIBRE DISPOSICION')"),
+        ("revenue_ledger_cp", "IP", "concepto", _IP_CP),
+        ("revenue_ledger_cp", "ILD", "concepto", _ILD_CP),
+    )
+)
