@@ -227,17 +227,18 @@ def revenue_watermark_losses(staged_with_runs: DataFrame, date_col: str = "fecha
     )
 
 
+def ledger_of(model: str) -> str:
+    """The raw ledger that a model is built from, by the model's name."""
+    kind = next((k for k in ("balance", "revenue") if k in model), "expenditure")
+    return f"{kind}_ledger" + ("_cp" if model.endswith("_cp") else "")
+
+
 def models_due_for_reload(control: DataFrame, ledgers: Mapping[str, DataFrame], models: Sequence[str]) -> DataFrame:
     """For each model, the rows its raw ledger received after the start of its last finished load.
 
     A model's ledger follows from its name. A model without a load-control row,
     or whose last load never ended, counts every row since 2000.
     """
-
-    def ledger_of(model: str) -> str:
-        kind = next((k for k in ("balance", "revenue") if k in model), "expenditure")
-        return f"{kind}_ledger" + ("_cp" if model.endswith("_cp") else "")
-
     spark = control.sparkSession
     names = spark.createDataFrame([(m, ledger_of(m)) for m in models], "model_name string, ledger string")
     started = control.where("end_time is not null").select("model_name", "start_time")
