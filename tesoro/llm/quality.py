@@ -4,7 +4,7 @@ Two generative models give each text's probability under target text and under
 raw text that the target leaves out; both are fitted on labelled documents. The
 log ratio is a document's importance weight. Gumbel noise on the weights turns
 the k largest sums into a sample without replacement, drawn in proportion to
-the weights. k is the number of documents that the target model explains better.
+the weights. Unless k is given, it is the number of documents that the target model explains better.
 """
 
 from __future__ import annotations
@@ -104,7 +104,7 @@ def _kth_largest(values: DataFrame, k: int) -> float:
     return low
 
 
-def _drawn(documents: DataFrame, labels: DataFrame, temperature: float) -> DataFrame:
+def _drawn(documents: DataFrame, labels: DataFrame, temperature: float, k: int | None) -> DataFrame:
     """The documents drawn, with ``_log_weight``."""
     ratios = documents.sparkSession.sparkContext.broadcast(fit_weights(documents, labels))
 
@@ -121,26 +121,27 @@ def _drawn(documents: DataFrame, labels: DataFrame, temperature: float) -> DataF
     drawn: Column = F.col("_log_weight") - temperature * F.log(-F.log(chance))
 
     keys = stored(weighed.select(drawn.alias("drawn"), "_log_weight"), "weights")
-    k = keys.where("_log_weight >= 0").count()
+    k = keys.where("_log_weight >= 0").count() if k is None else min(k, keys.count())
     if not k:
         return weighed.limit(0)
     return weighed.where(drawn >= _kth_largest(keys.select("drawn"), k))
 
 
-def resample(documents: DataFrame, labels: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
+def resample(documents: DataFrame, labels: DataFrame, temperature: float = TEMPERATURE, k: int | None = None) -> DataFrame:
     """The documents sampled as target-like, with their ``log_weight`` (a column of that name is replaced).
 
-    As many are drawn as have a weight of 0 or more. ``temperature`` scales the noise: with a
+    ``k`` documents are drawn (all, if there are fewer; more only if rows share a ``doc_id`` and a
+    weight), by default as many as have a weight of 0 or more. ``temperature`` scales the noise: with a
     small one nearly the same documents are drawn, with 1 each is drawn in proportion to its weight.
     Null and blank texts are never drawn. Equal texts have equal weights, but each row is drawn by
     itself; the noise depends on ``doc_id`` alone, so every run draws the same sample.
     """
-    return _drawn(documents, labels, temperature).select(*[c for c in documents.columns if c != "log_weight"], F.col("_log_weight").alias("log_weight"))
+    return _drawn(documents, labels, temperature, k).select(*[c for c in documents.columns if c != "log_weight"], F.col("_log_weight").alias("log_weight"))
 
 
-def target_like(documents: DataFrame, labels: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
+def target_like(documents: DataFrame, labels: DataFrame, temperature: float = TEMPERATURE, k: int | None = None) -> DataFrame:
     """The documents that ``resample`` draws, with their own columns alone."""
-    return _drawn(documents, labels, temperature).drop("_log_weight")
+    return _drawn(documents, labels, temperature, k).drop("_log_weight")
 
 
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
