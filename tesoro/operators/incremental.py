@@ -221,11 +221,12 @@ def accepted_rows(
     such key, computing the result fails, so nothing is written.
 
     Of the rows accepted so far only the keys are read, and only the batch's keys are
-    looked up among them.
+    looked up among them. That join is always sorted: keys hardly compress, so file sizes
+    make them look small enough to broadcast when they are not.
     """
     kept = first_rows(batch.filter(F.col(date_col) > F.lit(latest or floor)), load, run_ts, ts_col)
     per_key = kept.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
-    held = accepted.where(~F.col("_replaces")).select(key).join(per_key, key).distinct()
+    held = accepted.where(~F.col("_replaces")).select(key).join(per_key.hint("merge"), key).distinct()
     conflict = F.raise_error(F.concat(F.lit(f"{UpsertConflict.__name__}: several batch rows match the target row with key "), F.col(key)))
     return (
         kept.join(held, key, "left")

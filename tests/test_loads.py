@@ -53,6 +53,15 @@ def test_a_load_writes_only_what_it_accepts(spark, place):
     assert amounts(replay_revenue_loads(later, *place)) == [("a", 3), ("b", 6), ("c", 7)]
 
 
+def test_keys_of_a_table_are_never_broadcast(spark, capsys):
+    path, now = fresh_work_dir(spark, "test-keys"), dt.datetime(2024, 5, 1)
+    rows = spark.createDataFrame([("a", dt.date(2024, 1, 31), 1)], "surrogate_key string, fecha date, recaudado long")
+    first_rows(rows, 1, now).write.parquet(path)
+    held = spark.read.parquet(path)
+    accepted_rows(held, held.select(rows.columns), None, 2, now).explain()
+    assert "SortMergeJoin [surrogate_key" in capsys.readouterr().out
+
+
 def test_rows_that_come_late_for_a_loaded_run_raise(spark, place):
     replay_revenue_loads(spark.createDataFrame(RUNS, SCHEMA), *place)
     late = spark.createDataFrame([*RUNS, record(2, "late", "2024-05-31", "8")], SCHEMA)
