@@ -26,7 +26,9 @@ MIN_WORDS = 50
 
 #: Scripts that don't put white space between words; each of their characters counts as a word.
 _UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
-_WORD = rf"[^\s\x{{85}}\p{{Z}}{_UNSPACED}]++|[{_UNSPACED}]\p{{M}}*+"
+#: Characters that are part of spaced words, told by their range: looking up a script takes far longer. Unspaced scripts start at U+0E01.
+_PLAIN = r"[!-~\x{A1}-\x{DFF}]"
+_WORD = rf"(?:{_PLAIN}++|[^\s\x{{85}}\p{{Z}}{_UNSPACED}])++|(?=[\x{{E00}}-\x{{10FFFF}}])[{_UNSPACED}]\p{{M}}*+"
 
 
 def _ranked(rows: DataFrame, *keys: str) -> DataFrame:
