@@ -40,12 +40,14 @@ def record_loads(control: DataFrame, runs: DataFrame, now: datetime) -> DataFram
     Models without a run keep their row; run models missing from the table are
     inserted. Names match exactly, and no history is kept. ``runs`` holds one
     row per model (its latest start) and is built from a short list of model
-    runs, so it is broadcast: the upsert is an anti-join and a union, with no
-    shuffle of the control table.
+    runs, so their names fit in one value: the upsert is a filter and a union, with
+    no shuffle of the control table. A broadcast takes 32 MB of Spark's driver however
+    short the list, which adds up over many loads.
     """
     now_col = F.lit(now).cast("timestamp")
     latest = runs.select("model_name", "start_time")
-    kept = control.select(*LOAD_CONTROL_SCHEMA.fieldNames()).join(F.broadcast(latest), "model_name", "left_anti")
+    ran = F.array_contains(latest.select(F.collect_set("model_name")).scalar(), F.col("model_name"))
+    kept = control.select(*LOAD_CONTROL_SCHEMA.fieldNames()).where(~F.coalesce(ran, F.lit(False)))
     updated = latest.select(
         "model_name",
         F.col("start_time").cast("timestamp").alias("start_time"),

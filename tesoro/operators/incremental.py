@@ -221,15 +221,16 @@ def accepted_rows(
     such key, computing the result fails, so nothing is written.
 
     Of the rows accepted so far only the keys are read, and only the batch's keys are
-    looked up among them. That join is always sorted: keys hardly compress, so file sizes
-    make them look small enough to broadcast when they are not.
+    looked up among them. Both joins are always sorted: keys hardly compress, so file sizes
+    make them look small enough to broadcast when they are not, and one broadcast for each
+    load adds up.
     """
     kept = first_rows(batch.filter(F.col(date_col) > F.lit(latest or floor)), load, run_ts, ts_col)
     per_key = kept.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_rows"))
-    held = accepted.where(~F.col("_replaces")).select(key).join(per_key.hint("merge"), key).distinct()
+    held = per_key.hint("merge").join(accepted.where(~F.col("_replaces")).select(key), key, "left_semi")
     conflict = F.raise_error(F.concat(F.lit(f"{UpsertConflict.__name__}: several batch rows match the target row with key "), F.col(key)))
     return (
-        kept.join(held, key, "left")
+        kept.join(held.hint("merge"), key, "left")
         .where(F.when(F.coalesce("_rows", F.lit(1)) == 1, True).otherwise(conflict.cast("boolean")))
         .withColumn("_replaces", F.col("_rows").isNotNull())
         .select(*kept.columns)
@@ -242,6 +243,9 @@ def rows_after_loads(accepted: DataFrame, key: str = "surrogate_key", ts_col: st
     Each row stays as often as the first load with its key had it, with its load time
     from there; every column has the value of the last load that brought the column
     for this key. ``changed`` False says that no row replaces another.
+
+    The replacing rows grow with the table and every read joins them, so that join is
+    always sorted and never sends them through Spark's driver.
     """
     columns = [c for c in accepted.columns if c not in LOAD_COLUMNS]
     if not changed:
@@ -250,7 +254,7 @@ def rows_after_loads(accepted: DataFrame, key: str = "surrogate_key", ts_col: st
     first = accepted.where(~F.col("_replaces")).select(*columns)
     when_brought = lambda c: F.when(F.array_contains("_brought", F.lit(c)), F.col("_load"))
     last = accepted.where("_replaces").groupBy(key).agg(*[F.max_by(F.struct(c), when_brought(c)).alias(f"_last_{c}") for c in values])
-    replaced = first.where(F.col(key).isNotNull()).join(last, key, "left")
+    replaced = first.where(F.col(key).isNotNull()).join(last.hint("merge"), key, "left")
     present = {c: F.when(F.col(f"_last_{c}").isNotNull(), F.col(f"_last_{c}.{c}")).otherwise(F.col(c)).alias(c) for c in values}
     # Rows without a key match nothing and take part in no join.
     return replaced.select(*[present.get(c, F.col(c)) for c in columns]).unionByName(first.where(F.col(key).isNull()))

@@ -5,11 +5,12 @@ import random
 
 import pytest
 
+from tesoro.operators.audit import record_loads, runs_frame
 from tesoro.operators.incremental import accepted_rows, first_rows, load_revenue_incrementally, rows_after_loads
 from tesoro.plans import models
 from tesoro.plans.control import LoadControl
 from tesoro.plans.replay import LateRows, audit_revenue_loads, compact_revenue, refresh_revenue, replay_revenue_loads
-from tesoro.schemas import REVENUE_COLUMNS
+from tesoro.schemas import LOAD_CONTROL_SCHEMA, REVENUE_COLUMNS
 from tesoro.session import fresh_work_dir
 from tesoro.sources.tables import Warehouse
 
@@ -62,6 +63,17 @@ def test_keys_of_a_table_are_never_broadcast(spark, capsys):
     assert "SortMergeJoin [surrogate_key" in capsys.readouterr().out
 
 
+def test_loads_and_reads_of_a_table_broadcast_nothing(spark, capsys):
+    path, now = fresh_work_dir(spark, "test-joins"), dt.datetime(2024, 5, 1)
+    rows = spark.createDataFrame([("a", dt.date(2024, 1, 31), 1)], "surrogate_key string, fecha date, recaudado long")
+    first_rows(rows, 1, now).write.parquet(path)
+    held = spark.read.parquet(path)
+    control = spark.createDataFrame([("a", now, now, now)], LOAD_CONTROL_SCHEMA)
+    for plan in (accepted_rows(held, held.select(rows.columns), None, 2, now), rows_after_loads(held), record_loads(control, runs_frame(spark, [("a", now)]), now)):
+        plan.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_rows_that_come_late_for_a_loaded_run_raise(spark, place):
     replay_revenue_loads(spark.createDataFrame(RUNS, SCHEMA), *place)
     late = spark.createDataFrame([*RUNS, record(2, "late", "2024-05-31", "8")], SCHEMA)
