@@ -17,15 +17,18 @@ from tesoro.llm.packing import TOKENIZER_FILE, pack_documents
 from tesoro.llm.quality import target_like
 from tesoro.llm.similarity import similar_documents
 from tesoro.llm.stored import numbered, stored
+from tesoro.session import limit_python_batches
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    limit_python_batches(spark)
     return target_like(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose text is in none of the corpus's languages, such as bare numbers or random letters."""
+    limit_python_batches(spark)
     return in_known_languages(docs, docs)
 
 
@@ -40,6 +43,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Rows are told apart by where they are stored, so ``doc_id`` may be null or repeated.
     """
+    limit_python_batches(spark)
     rows = numbered(docs)
     groups = similar_documents(rows.select(F.col("_row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row_key"), "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row_key")
@@ -49,6 +53,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into training sequences."""
+    limit_python_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 

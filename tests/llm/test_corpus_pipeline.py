@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small made-up rows."""
 
+import pyarrow as pa
+
 from tesoro.llm.stored import stored
 
 PASSAGE = " ".join(f"word{i}" for i in range(60))
@@ -55,6 +57,20 @@ def test_stages_leave_columns_with_clashing_names_alone(spark, tmp_path):
     assert {r.doc_id for r in packed} == {r.doc_id for r in found}
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    from corpus_pipeline import STAGES
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["bytes"])
+
+    docs = stored(spark.range(4000).selectExpr("id doc_id", "repeat('made up ', 500) text").coalesce(1), "long-texts-test")
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(key)
+    STAGES[-1][1](spark, docs, "")
+    assert max(r.bytes for r in docs.select("text").mapInArrow(sizes, "bytes long").collect()) < 5 << 20
+
+
 def test_a_rule_fits_whatever_the_case_of_its_host(spark):
     from tesoro.llm.url_rules import judge_urls
 
